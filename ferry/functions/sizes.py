@@ -15,5 +15,7 @@ def size_mb(size_bytes) -> Column:
     value rather than a binary approximation.
     """
     b = F.col(size_bytes) if isinstance(size_bytes, str) else size_bytes
-    exact = b.cast("decimal(38,0)") / F.lit(BYTES_PER_MB).cast("decimal(38,0)")
+    # decimal(20,0) / decimal(10,0) keeps 11 fractional digits: far more than a
+    # byte count needs to tell a true half-cent from its neighbours.
+    exact = b.cast("decimal(20,0)") / F.lit(BYTES_PER_MB).cast("decimal(10,0)")
     return F.round(exact, 2).cast("decimal(20,2)")

@@ -177,7 +177,7 @@ def duplicate_uploads(spark: SparkSession, root: str) -> DataFrame:
 DUPLICATE_UPLOADS_SQL = f"""
 WITH {FOLD_CTE}
 SELECT file_name, file_size, count(*) AS jobs, min(created_at) AS first_created,
-       count_if(status = 'COMPLETED') AS completed
+       count(*) FILTER (WHERE status = 'COMPLETED') AS completed
 FROM fold WHERE file_name IS NOT NULL AND file_size IS NOT NULL
 GROUP BY file_name, file_size HAVING count(*) >= 2
 """
