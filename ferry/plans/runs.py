@@ -209,6 +209,3 @@ SELECT h.hour_end,
 FROM hours h LEFT JOIN st USING (hour_end)
 GROUP BY h.hour_end
 """
-
-__all__ = ["job_metrics", "peak_concurrency", "estimate_run_cost", "hourly_backlog",
-           "STATUS_RUNNING"]
