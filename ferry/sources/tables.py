@@ -42,3 +42,19 @@ def output_objects(spark: SparkSession, root: str) -> DataFrame:
 
 def trip_records(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, TRIP_RECORDS)
+
+
+def stream_source(spark: SparkSession, root: str, name: str) -> tuple[str, str | None]:
+    """Folder and file-name filter for reading a table as a file stream.
+
+    A file stream reads a folder. A table stored as a folder is streamed
+    as it is; a table stored as one file is streamed from its parent folder
+    with a filter on its file name.
+    """
+    path = table_path(root, name)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(p).isDirectory():
+        return path, None
+    return root, f"{name}.parquet"
