@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ferry.functions.times import utc_date
@@ -316,3 +316,87 @@ SELECT object_key, size_bytes, modified_at FROM input_objects
 WHERE object_key NOT IN (SELECT input_key FROM job_changes WHERE input_key IS NOT NULL)
 """
 
+
+
+def output_requests(api: DataFrame) -> DataFrame:
+    """``GET /output/{jobId}`` requests, once per call: ``call_id, job_id, download, at``."""
+    prefix = "/output/"
+    reqs = api.where((F.col("method") == "GET") & (F.col("resource") == "/output/{jobId}")
+                     & F.col("path").startswith(prefix)).dropDuplicates(["call_id"])
+    return reqs.select(
+        "call_id", F.expr(f"substring(path, {len(prefix) + 1})").alias("job_id"),
+        F.coalesce(F.col("query_string") == "download=true", F.lit(False)).alias("download"),
+        F.col("received_at").alias("at"))
+
+
+def download_requests_resolved(spark: SparkSession, root: str) -> DataFrame:
+    """Answer every logged view or download request as the output service would have then.
+
+    Two as-of lookups, each a window sweep instead of a join of all pairs:
+    the requests and the job's changes are merged in time order per job, and
+    the running maximum of ``(version, change_id, output_key)`` over changes
+    logged so far is the key in force at each request; then requests and the
+    listed objects under that key are merged in time order per key, and the
+    running minimum key and count give the first part and whether any exist.
+    """
+    reqs = output_requests(tables.api_calls(spark, root))
+    changes = tables.job_changes(spark, root).where(F.col("output_key").isNotNull())
+    stamp = F.struct("version", "change_id", "output_key")
+    events = (changes.select("job_id", F.col("logged_at").alias("at"), F.lit(0).alias("kind"),
+                             stamp.alias("stamp"), F.lit(None).cast("bigint").alias("call_id"))
+              .unionByName(reqs.select("job_id", "at", F.lit(1).alias("kind"),
+                                       F.lit(None).cast(changes.select(stamp).schema[0].dataType)
+                                       .alias("stamp"), "call_id")))
+    upto = (Window.partitionBy("job_id").orderBy("at", "kind")
+            .rowsBetween(Window.unboundedPreceding, 0))
+    keyed = (events.select("job_id", "kind", "call_id", "at",
+                           F.max("stamp").over(upto)["output_key"].alias("output_key"))
+             .where(F.col("kind") == 1).drop("kind"))
+    wanted = keyed.where(F.col("output_key").isNotNull()).select(
+        F.col("output_key").alias("prefix")).distinct()
+    objs = (by_prefix(tables.output_objects(spark, root).select("object_key", "modified_at"))
+            .join(wanted, "prefix", "left_semi"))
+    listing = (objs.select("prefix", F.col("modified_at").alias("at"), F.lit(0).alias("kind"),
+                           "object_key", F.lit(None).cast("bigint").alias("call_id"))
+               .unionByName(keyed.where(F.col("output_key").isNotNull()).select(
+                   F.col("output_key").alias("prefix"), "at", F.lit(1).alias("kind"),
+                   F.lit(None).cast("string").alias("object_key"), "call_id")))
+    seen = (Window.partitionBy("prefix").orderBy("at", "kind")
+            .rowsBetween(Window.unboundedPreceding, 0))
+    parts = (listing.select("call_id", "kind", F.min("object_key").over(seen).alias("first_part"))
+             .where(F.col("kind") == 1).drop("kind"))
+    resolved = keyed.join(parts, "call_id", "left").join(reqs.select("call_id", "download"), "call_id")
+    verdict = (F.when(F.col("output_key").isNull(), F.lit(VERDICT_NO_OUTPUT))
+               .when(F.col("first_part").isNull(), F.lit(VERDICT_NO_FILES))
+               .otherwise(F.lit(VERDICT_OK)))
+    return resolved.select("call_id", "job_id", "download", verdict.alias("verdict"),
+                           F.when(verdict == VERDICT_OK, F.col("first_part")).alias("first_part"))
+
+
+DOWNLOAD_REQUESTS_RESOLVED_SQL = """
+WITH r AS (
+  SELECT call_id, substring(path, 9) AS job_id, coalesce(query_string = 'download=true', false) AS download,
+         received_at
+  FROM api_calls
+  WHERE method = 'GET' AND resource = '/output/{jobId}' AND starts_with(path, '/output/')
+  QUALIFY row_number() OVER (PARTITION BY call_id ORDER BY received_at) = 1
+),
+k AS (
+  SELECT r.*, (SELECT arg_max(c.output_key, {'v': c.version, 'c': c.change_id})
+               FROM job_changes c
+               WHERE c.job_id = r.job_id AND c.output_key IS NOT NULL AND c.logged_at <= r.received_at)
+              AS output_key
+  FROM r
+),
+p AS (
+  SELECT k.*, (SELECT min(o.object_key) FROM output_objects o
+               WHERE starts_with(o.object_key, k.output_key || '/') AND o.modified_at <= k.received_at)
+              AS first_part
+  FROM k
+)
+SELECT call_id, job_id, download,
+       CASE WHEN output_key IS NULL THEN 'output_not_found'
+            WHEN first_part IS NULL THEN 'files_not_found' ELSE 'ok' END AS verdict,
+       CASE WHEN output_key IS NOT NULL THEN first_part END AS first_part
+FROM p
+"""
