@@ -7,8 +7,6 @@ Counting jobs need each change once, so they start from
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -118,28 +116,35 @@ FROM job_changes WHERE file_name IS NOT NULL
 """
 
 
-def _name_key(name: str) -> str:
-    key = unicodedata.normalize("NFC", name).strip()
-    if key.lower().endswith(".parquet"):
-        key = key[: -len(".parquet")] + ".parquet"
-    return key
-
-
-@F.pandas_udf(StringType())
-def name_key(names: pd.Series) -> pd.Series:
+def _name_key_udf():
     """Unicode NFC, surrounding white space trimmed, final ``.parquet`` in lower case.
 
     Spark has no Unicode normalisation function, so this one step runs as an
-    Arrow-batched pandas UDF; it is applied to distinct names only.
+    Arrow-batched pandas UDF, applied to distinct names only. The function is
+    built here, with its imports inside, so it travels to the Python workers
+    by value and needs nothing of this package installed there.
     """
-    return names.map(lambda s: None if s is None else _name_key(s))
+    def normalize(names: pd.Series) -> pd.Series:
+        import unicodedata
+
+        def one(name):
+            if name is None:
+                return None
+            key = unicodedata.normalize("NFC", name).strip()
+            if key.lower().endswith(".parquet"):
+                key = key[: -len(".parquet")] + ".parquet"
+            return key
+
+        return names.map(one)
+
+    return F.pandas_udf(normalize, StringType())
 
 
 def normalized_file_names(spark: SparkSession, root: str) -> DataFrame:
     """Group names that differ only in Unicode form, surrounding space or extension case."""
     named = (tables.job_changes(spark, root).where(F.col("file_name").isNotNull())
              .select("file_name", "job_id").distinct())
-    keys = _file_names(named).select("file_name", name_key("file_name").alias("name_key"))
+    keys = _file_names(named).select("file_name", _name_key_udf()("file_name").alias("name_key"))
     return (named.join(keys, "file_name").groupBy("name_key")
             .agg(F.count_distinct("file_name").alias("variants"),
                  F.count_distinct("job_id").alias("jobs")))
