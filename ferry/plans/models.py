@@ -8,7 +8,7 @@ held-out rows measure how well the model generalises.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ferry.operators.ledger import STATUS_FAILED, STATUS_RUNNING, fold_jobs
 from ferry.operators.objects import is_par1
 from ferry.operators.runs import closed_runs, seconds_between, with_next_finish
+from ferry.session import new_work_dir
 from ferry.sources import tables
 
 HELD_OUT_PERCENT = 20
@@ -32,6 +33,17 @@ def split_of(job_id) -> F.Column:
     return F.when(bucket < HELD_OUT_PERCENT, F.lit("test")).otherwise(F.lit("train"))
 
 
+def _persisted(spark: SparkSession, model: PipelineModel, name: str) -> PipelineModel:
+    """Save a fitted model under the shared root and score with the saved copy.
+
+    The copy carries no training summary, which holds the session and must
+    not travel with scoring tasks.
+    """
+    path = new_work_dir(spark, name)
+    model.write().save(path)
+    return PipelineModel.load(path)
+
+
 def upload_features(spark: SparkSession, root: str) -> DataFrame:
     """What is known when a file is uploaded, per job."""
     jobs = fold_jobs(tables.job_changes(spark, root))
@@ -78,7 +90,7 @@ def predict_job_failure(spark: SparkSession, root: str) -> DataFrame:
         VectorAssembler(inputCols=list(FAILURE_FEATURES), outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)])
-    model = pipeline.fit(data.where(F.col("split") == "train"))
+    model = _persisted(spark, pipeline.fit(data.where(F.col("split") == "train")), "failure_model")
     scored = model.transform(data)
     return scored.select(
         "job_id", F.col("change_id").alias("run_change_id"), F.col("label").cast("boolean").alias("failed"),
@@ -113,7 +125,8 @@ def predict_run_seconds(spark: SparkSession, root: str) -> DataFrame:
     grid = ParamGridBuilder().addGrid(regression.regParam, [0.0, 1.0, 10.0, 100.0]).build()
     search = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, numFolds=3, seed=7,
                             evaluator=RegressionEvaluator(labelCol="seconds", metricName="rmse"))
-    model = search.fit(data.where(F.col("split") == "train")).bestModel
+    best = search.fit(data.where(F.col("split") == "train")).bestModel
+    model = _persisted(spark, best, "run_time_model")
     return model.transform(data).select(
         "job_id", F.col("change_id").alias("run_change_id"), "input_bytes", "records", "seconds",
         F.col("prediction").alias("predicted_seconds"), "split")
