@@ -400,3 +400,29 @@ SELECT call_id, job_id, download,
        CASE WHEN output_key IS NOT NULL THEN first_part END AS first_part
 FROM p
 """
+
+
+def output_bytes_per_row(spark: SparkSession, root: str) -> DataFrame:
+    """Per completed job with output parts: JSON bytes written per converted row."""
+    jobs = (fold_jobs(tables.job_changes(spark, root)).where(F.col("status") == STATUS_COMPLETED)
+            .select("job_id", "output_key", "record_count"))
+    parts = parts_per_key(tables.output_objects(spark, root), jobs, "output_key")
+    return (jobs.join(parts, "output_key").where(F.col("run_parts") > 0)
+            .select("job_id", "record_count", F.col("total_bytes").alias("output_bytes"),
+                    F.when(F.col("record_count") > 0,
+                           F.col("total_bytes") / F.col("record_count")).alias("bytes_per_row")))
+
+
+OUTPUT_BYTES_PER_ROW_SQL = f"""
+WITH {FOLD_CTE},
+j AS (SELECT * FROM fold WHERE status = 'COMPLETED'),
+p AS (
+  SELECT j.job_id, CAST(sum(o.size_bytes) AS BIGINT) AS output_bytes,
+         count(*) FILTER (WHERE starts_with({_LAST_SQL.replace('object_key', 'o.object_key')}, 'run-')) AS run_parts
+  FROM j JOIN output_objects o ON starts_with(o.object_key, j.output_key || '/')
+  GROUP BY j.job_id
+)
+SELECT j.job_id, j.record_count, p.output_bytes,
+       CASE WHEN j.record_count > 0 THEN p.output_bytes / j.record_count END AS bytes_per_row
+FROM j JOIN p USING (job_id) WHERE p.run_parts > 0
+"""

@@ -209,3 +209,46 @@ SELECT h.hour_end,
 FROM hours h LEFT JOIN st USING (hour_end)
 GROUP BY h.hour_end
 """
+
+
+def retry_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Per job that ever failed: failures, whether a later run succeeded, and after how many runs.
+
+    ``attempts_to_recover`` counts the RUNNING changes after the first failure
+    up to the first success after it; null when the job never recovered.
+    One window per job finds the first failure, and the same partitioning
+    serves the aggregation, so the log is shuffled once.
+    """
+    changes = distinct_changes(tables.job_changes(spark, root))
+    whole_job = Window.partitionBy("job_id")
+    version, status = F.col("version"), F.col("status")
+    failed = status == "FAILED"
+    marked = changes.withColumn("first_failure", F.min(F.when(failed, version)).over(whole_job))
+    after = version > F.col("first_failure")
+    marked = marked.withColumn(
+        "first_success", F.min(F.when(after & (status == "COMPLETED"), version)).over(whole_job))
+    retry = after & (status == STATUS_RUNNING) & (version < F.col("first_success"))
+    return (marked.where(F.col("first_failure").isNotNull())
+            .groupBy("job_id")
+            .agg(F.count_if(failed).alias("failures"),
+                 F.max(F.col("first_success").isNotNull()).alias("recovered"),
+                 F.count_if(retry).alias("retries"))
+            .select("job_id", "failures", "recovered",
+                    F.when(F.col("recovered"), F.col("retries")).alias("attempts_to_recover")))
+
+
+RETRY_OUTCOMES_SQL = f"""
+WITH {CHANGES_CTE.strip()},
+f AS (SELECT job_id, min(version) FILTER (WHERE status = 'FAILED') AS first_failure,
+             count(*) FILTER (WHERE status = 'FAILED') AS failures
+      FROM changes GROUP BY job_id HAVING count(*) FILTER (WHERE status = 'FAILED') > 0),
+r AS (SELECT f.job_id, f.failures,
+             min(c.version) FILTER (WHERE c.status = 'COMPLETED' AND c.version > f.first_failure) AS recovered_at,
+             f.first_failure
+      FROM f JOIN changes c USING (job_id) GROUP BY f.job_id, f.failures, f.first_failure)
+SELECT r.job_id, r.failures, r.recovered_at IS NOT NULL AS recovered,
+       CASE WHEN r.recovered_at IS NOT NULL THEN
+         (SELECT count(*) FROM changes c WHERE c.job_id = r.job_id AND c.status = 'RUNNING'
+            AND c.version > r.first_failure AND c.version < r.recovered_at) END AS attempts_to_recover
+FROM r
+"""
