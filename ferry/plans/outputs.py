@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ferry.functions.times import utc_date
+from ferry.operators.asof import running
 from ferry.operators.ledger import (
     STATUS_COMPLETED,
     STATUS_FAILED,
@@ -332,26 +333,28 @@ def output_requests(api: DataFrame) -> DataFrame:
 def download_requests_resolved(spark: SparkSession, root: str) -> DataFrame:
     """Answer every logged view or download request as the output service would have then.
 
-    Two as-of lookups, each a window sweep instead of a join of all pairs:
-    the requests and the job's changes are merged in time order per job, and
-    the running maximum of ``(version, change_id, output_key)`` over changes
+    Two as-of lookups, each a sweep instead of a join of all pairs: the
+    requests and the job's changes are merged in time order per job, and the
+    running maximum of ``(version, change_id, output_key)`` over changes
     logged so far is the key in force at each request; then requests and the
     listed objects under that key are merged in time order per key, and the
-    running minimum key and count give the first part and whether any exist.
+    running minimum key is the first part (null when none exist yet). Both
+    sweeps run per key and UTC day with a carry from earlier days
+    (:func:`ferry.operators.asof.running`), so a much-requested job is not
+    sorted by one task.
     """
     reqs = output_requests(tables.api_calls(spark, root))
     changes = tables.job_changes(spark, root).where(F.col("output_key").isNotNull())
     stamp = F.struct("version", "change_id", "output_key")
+    stamp_type = changes.select(stamp).schema[0].dataType
     events = (changes.select("job_id", F.col("logged_at").alias("at"), F.lit(0).alias("kind"),
                              stamp.alias("stamp"), F.lit(None).cast("bigint").alias("call_id"))
               .unionByName(reqs.select("job_id", "at", F.lit(1).alias("kind"),
-                                       F.lit(None).cast(changes.select(stamp).schema[0].dataType)
-                                       .alias("stamp"), "call_id")))
-    upto = (Window.partitionBy("job_id").orderBy("at", "kind")
-            .rowsBetween(Window.unboundedPreceding, 0))
-    keyed = (events.select("job_id", "kind", "call_id", "at",
-                           F.max("stamp").over(upto)["output_key"].alias("output_key"))
-             .where(F.col("kind") == 1).drop("kind"))
+                                       F.lit(None).cast(stamp_type).alias("stamp"), "call_id"))
+              .withColumn("day", utc_date("at")))
+    keyed = (running(events, ["job_id"], "day", ["at", "kind"], "stamp", "max", "in_force")
+             .where(F.col("kind") == 1)
+             .select("job_id", "call_id", "at", F.col("in_force")["output_key"].alias("output_key")))
     wanted = keyed.where(F.col("output_key").isNotNull()).select(
         F.col("output_key").alias("prefix")).distinct()
     objs = (by_prefix(tables.output_objects(spark, root).select("object_key", "modified_at"))
@@ -360,11 +363,10 @@ def download_requests_resolved(spark: SparkSession, root: str) -> DataFrame:
                            "object_key", F.lit(None).cast("bigint").alias("call_id"))
                .unionByName(keyed.where(F.col("output_key").isNotNull()).select(
                    F.col("output_key").alias("prefix"), "at", F.lit(1).alias("kind"),
-                   F.lit(None).cast("string").alias("object_key"), "call_id")))
-    seen = (Window.partitionBy("prefix").orderBy("at", "kind")
-            .rowsBetween(Window.unboundedPreceding, 0))
-    parts = (listing.select("call_id", "kind", F.min("object_key").over(seen).alias("first_part"))
-             .where(F.col("kind") == 1).drop("kind"))
+                   F.lit(None).cast("string").alias("object_key"), "call_id"))
+               .withColumn("day", utc_date("at")))
+    parts = (running(listing, ["prefix"], "day", ["at", "kind"], "object_key", "min", "first_part")
+             .where(F.col("kind") == 1).select("call_id", "first_part"))
     resolved = keyed.join(parts, "call_id", "left").join(reqs.select("call_id", "download"), "call_id")
     verdict = (F.when(F.col("output_key").isNull(), F.lit(VERDICT_NO_OUTPUT))
                .when(F.col("first_part").isNull(), F.lit(VERDICT_NO_FILES))

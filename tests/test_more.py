@@ -99,3 +99,18 @@ def test_run_time_model_beats_mean(spark, sf001):
     sse = sum((r.seconds - r.predicted_seconds) ** 2 for r in test)
     sse_mean = sum((r.seconds - train_mean) ** 2 for r in test)
     assert sse <= sse_mean * (1 + 1e-9)
+
+
+def test_running_carries_across_days(spark):
+    import datetime as dt
+    from ferry.functions.times import utc_date
+    from ferry.operators.asof import running
+    t = dt.datetime(2025, 1, 1, 23, 0, tzinfo=dt.timezone.utc)
+    rows = [("a", t, 0, 5), ("a", t + dt.timedelta(days=2), 1, None), ("a", t + dt.timedelta(days=2, hours=1), 0, 3),
+            ("a", t + dt.timedelta(days=2, hours=2), 1, None), ("b", t, 1, None)]
+    df = spark.createDataFrame(rows, "k string, at timestamp, kind int, v int").withColumn("day", utc_date("at"))
+    got = sorted((r.k, r.at, r.top, r.low) for r in
+                 running(running(df, ["k"], "day", ["at", "kind"], "v", "max", "top"),
+                         ["k"], "day", ["at", "kind"], "v", "min", "low")
+                 .where("kind = 1").collect())
+    assert [(g[0], g[2], g[3]) for g in got] == [("a", 5, 5), ("a", 5, 3), ("b", None, None)]
