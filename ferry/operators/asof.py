@@ -1,36 +1,63 @@
-"""Running maxima and minima in time order, split by day.
+"""Running maxima and minima in order, split into buckets.
 
 "The largest value seen up to now" per key is a running aggregate over the
-key's rows in time order. Done as one window per key, a key holding a large
+key's rows in order. Done as one window per key, a key holding a large
 share of all rows would be sorted by one task. Here the window runs within
-each (key, UTC day); each day then starts from the aggregate of the key's
-earlier days, computed over one summary row per key and day. Both max and
-min are associative, so the two parts combine exactly.
+each (key, bucket), where the bucket is a coarse function of the order (the
+UTC day of a time, or a block of versions). Each bucket then takes the
+aggregate of the key's earlier (or later) buckets from one summary row per
+key and bucket. Max and min are associative, so the parts combine exactly.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _AGGS = {"max": (F.max, F.greatest), "min": (F.min, F.least)}
 
+# Versions per bucket when a job's changes are split by version.
+VERSIONS_PER_BUCKET = 1024
 
-def running(events: DataFrame, keys: list[str], day: str, order: list[str], value: str,
-            how: str, out: str) -> DataFrame:
-    """``events`` with ``out``: ``how`` (max or min) of ``value`` over the rows
-    of the same ``keys`` ordered at or before this one by ``(day, *order)``.
 
-    ``day`` must be a function of the ordering (the UTC day of its time).
-    Nulls are skipped, as by ``max``/``min``.
+def version_bucket(version: str = "version") -> Column:
+    return F.floor(F.col(version) / F.lit(VERSIONS_PER_BUCKET))
+
+
+def running(events: DataFrame, keys: list[str], bucket: str, order: list[str], value,
+            how: str, out: str, frame: str = "upto") -> DataFrame:
+    """``events`` with ``out``: ``how`` (max or min) of ``value`` over the rows of
+    the same ``keys`` that come, in ``(bucket, *order)`` order:
+
+    - ``upto``: at or before this row;
+    - ``before``: strictly before this row;
+    - ``after``: strictly after this row;
+    - ``higher``: with a strictly higher value of the single ``order`` column.
+
+    ``bucket`` must not decrease along the order. Nulls are skipped.
     """
     agg, combine = _AGGS[how]
-    within = (Window.partitionBy(*keys, day).orderBy(*order)
-              .rowsBetween(Window.unboundedPreceding, 0))
-    local = events.withColumn("_local", agg(value).over(within))
-    per_day = events.groupBy(*keys, day).agg(agg(value).alias("_day_total"))
-    earlier = Window.partitionBy(*keys).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_day.select(*keys, day, agg("_day_total").over(earlier).alias("_carry"))
-    joined = local.join(carry, [*keys, day])
-    return joined.withColumn(out, combine(F.col("_local"), F.col("_carry"))).drop("_local", "_carry")
-
+    v = F.col(value) if isinstance(value, str) else value
+    events = events.withColumn("_v", v)
+    in_bucket = Window.partitionBy(*keys, bucket).orderBy(*order)
+    by_bucket = Window.partitionBy(*keys).orderBy(bucket)
+    if frame == "upto":
+        within = in_bucket.rowsBetween(Window.unboundedPreceding, 0)
+    elif frame == "before":
+        within = in_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    elif frame == "after":
+        within = in_bucket.rowsBetween(1, Window.unboundedFollowing)
+    elif frame == "higher":
+        within = in_bucket.rangeBetween(1, Window.unboundedFollowing)
+    else:
+        raise ValueError(frame)
+    if frame in ("upto", "before"):
+        others = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    else:
+        others = by_bucket.rowsBetween(1, Window.unboundedFollowing)
+    local = events.withColumn("_local", agg("_v").over(within))
+    per_bucket = events.groupBy(*keys, bucket).agg(agg("_v").alias("_bucket_total"))
+    carry = per_bucket.select(*keys, bucket, agg("_bucket_total").over(others).alias("_carry"))
+    joined = local.join(carry, [*keys, bucket])
+    return (joined.withColumn(out, combine(F.col("_local"), F.col("_carry")))
+            .drop("_local", "_carry", "_v"))

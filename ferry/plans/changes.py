@@ -8,11 +8,12 @@ Counting jobs need each change once, so they start from
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from ferry.functions.keys import download_name, output_key
+from ferry.operators.asof import running, version_bucket
 from ferry.functions.sizes import size_mb
 from ferry.functions.times import parse_utc, utc_date, utc_hour
 from ferry.operators.ledger import (
@@ -207,16 +208,18 @@ HAVING min(version) <> 1 OR count(*) <> max(version) OR count(*) FILTER (WHERE h
 """
 
 
-def _in_version_order():
-    return Window.partitionBy("job_id").orderBy("version", "change_id")
-
-
 def status_transitions(spark: SparkSession, root: str) -> DataFrame:
-    """How jobs move between statuses, from one version to the next."""
-    changes = distinct_changes(tables.job_changes(spark, root))
-    steps = changes.select(
-        "job_id",
-        F.lag("status", 1, "START").over(_in_version_order()).alias("from_status"),
+    """How jobs move between statuses, from one version to the next.
+
+    A change's predecessor is the latest earlier change of its job in
+    ``(version, change_id)`` order, found per block of versions with the
+    last change of earlier blocks carried in.
+    """
+    changes = distinct_changes(tables.job_changes(spark, root)).withColumn("_vb", version_bucket())
+    previous = running(changes, ["job_id"], "_vb", ["version", "change_id"],
+                       F.struct("version", "change_id", "status"), "max", "prev", frame="before")
+    steps = previous.select(
+        "job_id", F.coalesce(F.col("prev")["status"], F.lit("START")).alias("from_status"),
         F.col("status").alias("to_status"))
     return steps.groupBy("from_status", "to_status").agg(
         F.count(F.lit(1)).alias("transitions"), F.count_distinct("job_id").alias("jobs"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ferry.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, utc_date
 from ferry.operators.ledger import STATUS_PENDING, STATUS_RUNNING, distinct_changes, event_time
+from ferry.operators.asof import running
 from ferry.operators.runs import closed_runs, last_run_per_job, seconds_between
 from ferry.plans.sql import CHANGES_CTE, utc, utc_day
 from ferry.sources import tables
@@ -64,7 +65,8 @@ def _deltas_by_day(runs: DataFrame) -> DataFrame:
     events = (nonempty.select(F.col("started_at").alias("t"), F.lit(1).alias("delta"))
               .unionByName(nonempty.select(F.col("ended_at").alias("t"), F.lit(-1).alias("delta"))))
     return (events.groupBy("t").agg(F.sum("delta").alias("delta"))
-            .withColumn("day", utc_date("t")))
+            .withColumn("day", utc_date("t"))
+            .withColumn("hour", F.floor(F.unix_micros("t") / F.lit(MICROS_PER_HOUR))))
 
 
 def _carry_in(per_day: DataFrame, key: str, extra_periods: DataFrame) -> DataFrame:
@@ -77,14 +79,22 @@ def _carry_in(per_day: DataFrame, key: str, extra_periods: DataFrame) -> DataFra
 
 
 def peak_concurrency(spark: SparkSession, root: str) -> DataFrame:
-    """Peak number of runs in progress at once per UTC day, and when it is first reached."""
+    """Peak number of runs in progress at once per UTC day, and when it is first reached.
+
+    Runs become +1/-1 events; the number in progress after an event is the
+    running sum of deltas. The candidates for a day's peak are the levels
+    after each of its events and the level carried in at midnight.
+    """
     runs = closed_runs(tables.job_changes(spark, root))
     deltas = _deltas_by_day(runs)
     start_days = runs.select(utc_date("started_at").alias("day")).distinct()
     carry = _carry_in(deltas, "day", start_days)
-    in_day = Window.partitionBy("day").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
-    levels = (deltas.join(carry, "day")
-              .select("day", "t", (F.col("carry") + F.sum("delta").over(in_day)).alias("level")))
+    # Levels: a running sum within each hour plus the carry of all earlier
+    # hours (one row per hour), so no single task sums a busy day alone.
+    hour_carry = _carry_in(deltas, "hour", deltas.select("hour").where(F.lit(False)))
+    in_hour = Window.partitionBy("hour").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
+    levels = (deltas.join(hour_carry, "hour")
+              .select("day", "t", (F.col("carry") + F.sum("delta").over(in_hour)).alias("level")))
     midnight = F.timestamp_micros(F.unix_date("day").cast("long") * F.lit(MICROS_PER_DAY))
     # The level at the start of a day is the carry from earlier days.
     openings = carry.select("day", midnight.alias("t"), F.col("carry").alias("level"))
@@ -150,22 +160,21 @@ def hourly_backlog(spark: SparkSession, root: str) -> DataFrame:
     """Jobs waiting (PENDING) or running at the end of each UTC hour.
 
     A job's status at an hour end is that of its highest-version change whose
-    event time lies before it. Per job, the changes are swept in time order,
-    giving segments of constant status; each PENDING or RUNNING segment adds
-    +1 at the first hour end it covers and -1 after its last, so the work is
-    proportional to the changes, not to jobs times hours.
+    event time lies before it. Per job, the changes are swept in time order
+    (per UTC day, with earlier days carried in), giving segments of constant
+    status; each PENDING or RUNNING segment adds +1 at the first hour end it
+    covers and -1 after its last, so the work is proportional to the
+    changes, not to jobs times hours.
     """
     changes = distinct_changes(tables.job_changes(spark, root)).select(
         "job_id", "version", "change_id", "status", event_time().alias("at")) \
         .where(F.col("at").isNotNull())
-    at_instant = changes.groupBy("job_id", "at").agg(
-        F.max(F.struct("version", "change_id", "status")).alias("top"))
-    so_far = Window.partitionBy("job_id").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    nxt = Window.partitionBy("job_id").orderBy("at")
-    segments = at_instant.select(
-        "job_id", "at",
-        F.max("top").over(so_far)["status"].alias("status"),
-        F.lead("at").over(nxt).alias("until"))
+    at_instant = (changes.groupBy("job_id", "at")
+                  .agg(F.max(F.struct("version", "change_id", "status")).alias("top"))
+                  .withColumn("day", utc_date("at")))
+    so_far = running(at_instant, ["job_id"], "day", ["at"], "top", "max", "so_far", frame="upto")
+    segments = running(so_far, ["job_id"], "day", ["at"], "at", "min", "until", frame="after") \
+        .select("job_id", "at", F.col("so_far")["status"].alias("status"), "until")
     counted = segments.where(F.col("status").isin(STATUS_PENDING, STATUS_RUNNING))
     opens = counted.select(_hour_end_after(F.col("at")).alias("h"), "status", F.lit(1).alias("d"))
     closes = counted.where(F.col("until").isNotNull()).select(
@@ -216,19 +225,20 @@ def retry_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
     ``attempts_to_recover`` counts the RUNNING changes after the first failure
     up to the first success after it; null when the job never recovered.
-    One window per job finds the first failure, and the same partitioning
-    serves the aggregation, so the log is shuffled once.
+    The first failure and first success are per-job aggregates joined back,
+    so no step holds a job's changes in one window.
     """
     changes = distinct_changes(tables.job_changes(spark, root))
-    whole_job = Window.partitionBy("job_id")
     version, status = F.col("version"), F.col("status")
     failed = status == "FAILED"
-    marked = changes.withColumn("first_failure", F.min(F.when(failed, version)).over(whole_job))
+    firsts = changes.groupBy("job_id").agg(F.min(F.when(failed, version)).alias("first_failure")) \
+        .where(F.col("first_failure").isNotNull())
+    marked = changes.join(firsts, "job_id")
     after = version > F.col("first_failure")
-    marked = marked.withColumn(
-        "first_success", F.min(F.when(after & (status == "COMPLETED"), version)).over(whole_job))
+    successes = (marked.groupBy("job_id")
+                 .agg(F.min(F.when(after & (status == "COMPLETED"), version)).alias("first_success")))
     retry = after & (status == STATUS_RUNNING) & (version < F.col("first_success"))
-    return (marked.where(F.col("first_failure").isNotNull())
+    return (marked.join(successes, "job_id")
             .groupBy("job_id")
             .agg(F.count_if(failed).alias("failures"),
                  F.max(F.col("first_success").isNotNull()).alias("recovered"),
