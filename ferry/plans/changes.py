@@ -240,15 +240,19 @@ FROM s GROUP BY from_status, to_status
 
 def job_status_paths(spark: SparkSession, root: str) -> DataFrame:
     """Each job's status history as a path of first letters, and how common it is."""
-    changes = distinct_changes(tables.job_changes(spark, root))
+    changes = distinct_changes(tables.job_changes(spark, root)).withColumn("_vb", version_bucket())
+    # Each block of versions is spelled on its own, then a job's blocks are
+    # joined in order, so no task sorts all of one job's changes.
     steps = F.array_sort(F.collect_list(
         F.struct("version", "change_id", F.substring("status", 1, 1).alias("letter"))))
-    paths = changes.groupBy("job_id").agg(
-        F.array_join(F.transform(steps, lambda s: s["letter"]), "").alias("path"))
+    blocks = changes.groupBy("job_id", "_vb").agg(
+        F.array_join(F.transform(steps, lambda s: s["letter"]), "").alias("part"))
+    paths = blocks.groupBy("job_id").agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_vb", "part"))),
+                                 lambda b: b["part"]), "").alias("path"))
     counted = paths.groupBy("path").agg(F.count(F.lit(1)).alias("jobs"))
-    total = paths.agg(F.count(F.lit(1)).alias("all_jobs"))
-    return counted.crossJoin(F.broadcast(total)).select(
-        "path", "jobs", (F.col("jobs") / F.col("all_jobs")).alias("share"))
+    all_jobs = paths.select(F.count(F.lit(1))).scalar()
+    return counted.select("path", "jobs", (F.col("jobs") / all_jobs).alias("share"))
 
 
 JOB_STATUS_PATHS_SQL = f"""

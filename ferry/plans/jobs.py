@@ -183,17 +183,19 @@ GROUP BY file_name, file_size HAVING count(*) >= 2
 """
 
 
-def _as_of(changes: DataFrame) -> DataFrame:
-    """One row: the latest ``logged_at`` of the log, the moment the reports refer to."""
-    return changes.agg(F.max("logged_at").alias("as_of"))
+def _as_of(changes: DataFrame):
+    """The latest ``logged_at`` of the log, the moment the reports refer to.
+
+    A scalar subquery: Spark computes it once and uses the value in place.
+    """
+    return changes.select(F.max("logged_at")).scalar()
 
 
 def stale_pending(spark: SparkSession, root: str) -> DataFrame:
     """Uploads registered but not started within a day of the log's last write."""
     changes = tables.job_changes(spark, root)
-    waited = micros_between("created_at", "as_of")
+    waited = micros_between("created_at", _as_of(changes))
     return (fold_jobs(changes).where(F.col("status") == STATUS_PENDING)
-            .crossJoin(F.broadcast(_as_of(changes)))
             .where(waited > F.lit(24 * MICROS_PER_HOUR))
             .select("job_id", "file_name", "created_at",
                     F.floor(waited / F.lit(MICROS_PER_HOUR)).cast("bigint").alias("hours_waiting")))
@@ -218,9 +220,8 @@ def stuck_jobs(spark: SparkSession, root: str) -> DataFrame:
     per_job = changes.groupBy("job_id").agg(
         latest("status", "version", "change_id").alias("status"),
         latest(started, "version", "change_id").alias("started_at"))
-    running = micros_between("started_at", "as_of")
+    running = micros_between("started_at", _as_of(changes))
     return (per_job.where(F.col("status") == STATUS_RUNNING)
-            .crossJoin(F.broadcast(_as_of(changes)))
             .where(running > F.lit(RUN_LIMIT_MINUTES * MICROS_PER_MINUTE))
             .select("job_id", "started_at",
                     F.floor(running / F.lit(MICROS_PER_MINUTE)).cast("bigint")
