@@ -78,13 +78,14 @@ def export(spark: SparkSession, folder: str, destination: str, download_name: st
 
     Lines are copied unchanged, none skipped; ``max_lines`` caps the lines of
     each written file. Only when asked is the export squeezed into one file.
+    An existing export folder is never replaced: the write fails instead.
     Returns one row per exported file: ``file_name, line_count``.
     """
     lines = spark.read.text(folder)
     if single_file:
         lines = lines.coalesce(1)
     target = join_path(destination, download_name)
-    writer = lines.write.mode("overwrite")
+    writer = lines.write.mode("errorifexists")
     if max_lines:
         writer = writer.option("maxRecordsPerFile", int(max_lines))
     writer.text(target)

@@ -262,3 +262,41 @@ SELECT r.job_id, r.failures, r.recovered_at IS NOT NULL AS recovered,
             AND c.version > r.first_failure AND c.version < r.recovered_at) END AS attempts_to_recover
 FROM r
 """
+
+
+def conversion_throughput_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day of run start: completed runs, rows they converted, and rows per run-second."""
+    done = closed_runs(tables.job_changes(spark, root)).where(F.col("outcome") == "COMPLETED")
+    return (done.select(utc_date("started_at").alias("day"), "record_count",
+                        seconds_between(F.col("started_at"), F.col("ended_at")).alias("seconds"))
+            .groupBy("day")
+            .agg(F.count(F.lit(1)).alias("runs"), F.sum("record_count").alias("rows"),
+                 F.sum("seconds").alias("run_seconds"))
+            .withColumn("rows_per_second",
+                        F.when(F.col("run_seconds") > 0, F.col("rows") / F.col("run_seconds"))))
+
+
+CONVERSION_THROUGHPUT_DAILY_SQL = f"""
+WITH {CHANGES_CTE.strip()},
+ev AS (
+  SELECT job_id, version, change_id, status, record_count,
+         CASE WHEN status = 'PENDING' THEN {utc('created_at')} ELSE {utc('updated_at')} END AS ev_at
+  FROM changes
+),
+r AS (
+  SELECT s.ev_at AS started_at,
+         (SELECT arg_min_null(f.ev_at, {{'v': f.version, 'c': f.change_id}}) FROM ev f
+           WHERE f.job_id = s.job_id AND f.version > s.version AND f.status IN ('COMPLETED', 'FAILED')) AS ended_at,
+         (SELECT arg_min_null(f.status, {{'v': f.version, 'c': f.change_id}}) FROM ev f
+           WHERE f.job_id = s.job_id AND f.version > s.version AND f.status IN ('COMPLETED', 'FAILED')) AS outcome,
+         (SELECT arg_min_null(f.record_count, {{'v': f.version, 'c': f.change_id}}) FROM ev f
+           WHERE f.job_id = s.job_id AND f.version > s.version AND f.status IN ('COMPLETED', 'FAILED')) AS record_count
+  FROM ev s WHERE s.status = 'RUNNING'
+),
+d AS (SELECT * FROM r WHERE started_at IS NOT NULL AND ended_at IS NOT NULL AND outcome = 'COMPLETED')
+SELECT {utc_day('started_at')} AS day, count(*) AS runs, CAST(sum(record_count) AS BIGINT) AS rows,
+       sum(epoch_us(ended_at - started_at) / 1e6) AS run_seconds,
+       CASE WHEN sum(epoch_us(ended_at - started_at)) > 0
+            THEN sum(record_count) / sum(epoch_us(ended_at - started_at) / 1e6) END AS rows_per_second
+FROM d GROUP BY 1
+"""
