@@ -135,3 +135,20 @@ def test_write_replaces_folder(spark, sf001):
     assert write_json_lines(spark, trips, folder) == trips.count()
     assert write_json_lines(spark, trips.limit(5), folder) == 5
     assert read_output(spark, folder).count() == 5
+
+
+def test_resume_converts_only_jobs_without_result(spark, sf001):
+    work = new_work_dir(spark, "test-resume")
+    ledger = Ledger(spark, [tables.table_path(sf001, "job_changes")], join_path(work, "ledger"))
+    pending = conversion.fold_jobs(ledger.changes()).where("status = 'PENDING'").select("job_id")
+    n = pending.count()
+    # A run that stopped right after marking its jobs RUNNING.
+    ledger.append(pending.select("job_id", F.lit("RUNNING").alias("status"),
+                                 F.lit("run-stopped").alias("run_id"))).count()
+    trips, objs = tables.trip_records(spark, sf001), tables.input_objects(spark, sf001)
+    bucket = join_path(work, "bucket")
+    first = conversion.convert_many(spark, ledger, trips, objs, bucket, run_id="run-stopped")
+    assert first.count() == n
+    assert {r.status for r in first.collect()} <= {"COMPLETED", "FAILED"}
+    again = conversion.convert_many(spark, ledger, trips, objs, bucket, run_id="run-stopped")
+    assert again.count() == 0
