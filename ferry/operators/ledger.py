@@ -39,19 +39,6 @@ STATUS_COMPLETED = "COMPLETED"
 STATUS_FAILED = "FAILED"
 FINISHED_STATUSES = (STATUS_COMPLETED, STATUS_FAILED)
 
-JOB_COLUMNS = (
-    "job_id",
-    "status",
-    "file_name",
-    "file_size",
-    "input_key",
-    "created_at",
-    "updated_at",
-    "run_id",
-    "error_message",
-    "output_key",
-    "record_count",
-)
 
 
 def distinct_changes(changes: DataFrame) -> DataFrame:
@@ -121,11 +108,6 @@ def fold_jobs(changes: DataFrame) -> DataFrame:
     return unstamp(fold_stamped(changes))
 
 
-def current_status(changes: DataFrame) -> DataFrame:
-    """``job_id, status`` of each job's highest-version change."""
-    return changes.groupBy("job_id").agg(latest_set("status").alias("status"))
-
-
 def event_time() -> Column:
     """When a change happened: ``created_at`` for a PENDING write, else ``updated_at``."""
     return F.when(F.col("status") == STATUS_PENDING,

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from ferry.sources import tables
 
@@ -65,10 +64,6 @@ def payload_null_profile(spark: SparkSession, root: str) -> DataFrame:
                 "min_text", "max_text")
 
 
-def numeric_columns(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
-
-
 def payload_time_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Per file: trips ending before they start, and pickups outside the file's main month."""
     payload = tables.trip_records(spark, root)
