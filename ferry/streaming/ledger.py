@@ -10,9 +10,9 @@ them per batch id, so a replayed batch overwrites itself instead of adding
 rows. For large ledgers the RocksDB state store provider is the one to
 configure on the cluster.
 
-``merge_into_snapshot`` keeps a stored jobs table instead: each batch of
-changes is folded and merged into the previous snapshot, written as a new
-snapshot version named by the batch id.
+``merge_into_snapshot`` keeps a stored jobs table instead, partitioned by a
+hash bucket of the job id: each batch of changes is folded and merged into
+the buckets it touches, and only those are rewritten.
 """
 
 from __future__ import annotations
@@ -79,50 +79,51 @@ def followed_jobs(spark: SparkSession, sink: str) -> DataFrame:
         F.col("r.record_count")["v"].alias("record_count"))
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+# Hash buckets of the stored jobs table; a batch rewrites only those it touches.
+JOB_BUCKETS = 256
 
 
-def snapshot_versions(spark: SparkSession, table: str) -> list[int]:
-    """Batch ids of the complete snapshot versions of a jobs table, ascending."""
-    if not path_exists(spark, table):
-        return []
-    p, fs = _fs(spark, table)
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+def _bucket(job_id: str = "job_id"):
+    return F.pmod(F.xxhash64(job_id), F.lit(JOB_BUCKETS)).cast("int")
 
 
-def merge_into_snapshot(spark: SparkSession, table: str):
-    """A ``foreachBatch`` function merging each batch of changes into ``table``."""
+def merge_into_snapshot(spark: SparkSession, table: str, staging: str):
+    """A ``foreachBatch`` function merging each batch of changes into ``table``.
+
+    The table is partitioned by a hash bucket of ``job_id``. A batch is
+    folded, merged with the stored rows of the buckets it touches, staged,
+    and written back with dynamic partition overwrite, which replaces only
+    those buckets. Merging is idempotent (the later stamp wins), so a batch
+    replayed after a stop leaves the same table.
+    """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        earlier = [v for v in snapshot_versions(spark, table) if v < batch_id]
-        stamped = fold_stamped(batch, FOLDED_ATTRIBUTES)
-        if earlier:
-            previous = spark.read.parquet(join_path(table, f"v={earlier[-1]}"))
-            stamped = merge_stamped(previous, stamped)
-        stamped.write.mode("overwrite").parquet(join_path(table, f"v={batch_id}"))
+        folded = fold_stamped(batch, FOLDED_ATTRIBUTES).withColumn("bucket", _bucket())
+        touched = folded.select("bucket").distinct()
+        if path_exists(spark, table):
+            stored = (spark.read.schema(folded.schema).parquet(table)
+                      .join(touched, "bucket", "left_semi"))
+            folded = merge_stamped(stored.drop("bucket"), folded.drop("bucket")) \
+                .withColumn("bucket", _bucket())
+        staged = join_path(staging, f"batch={batch_id}")
+        folded.write.mode("overwrite").parquet(staged)
+        (spark.read.parquet(staged).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table))
     return merge
 
 
 def upsert_jobs(spark: SparkSession, source: str, checkpoint: str, table: str,
                 max_files_per_trigger: int | None = None, glob: str | None = None) -> StreamingQuery:
-    """Merge the change log files under ``source`` into the stored jobs table."""
+    """Merge the change log files under ``source`` into the stored jobs table.
+
+    Batches are staged next to the checkpoint, under ``<checkpoint>/staged``.
+    """
     reader = _reader(spark, CHANGE_SCHEMA, glob, max_files_per_trigger)
     return (reader.parquet(source).writeStream
             .option("checkpointLocation", checkpoint)
-            .foreachBatch(merge_into_snapshot(spark, table))
+            .foreachBatch(merge_into_snapshot(spark, table, join_path(checkpoint, "staged")))
             .trigger(availableNow=True).start())
 
 
 def stored_jobs(spark: SparkSession, table: str) -> DataFrame:
-    """The latest complete snapshot of the jobs table, as current records."""
-    versions = snapshot_versions(spark, table)
-    if not versions:
-        raise FileNotFoundError(f"no snapshot in {table}")
-    return unstamp(spark.read.parquet(join_path(table, f"v={versions[-1]}")))
+    """The stored jobs table as current records."""
+    return unstamp(spark.read.parquet(table).drop("bucket"))
