@@ -89,6 +89,20 @@ def export(spark: SparkSession, folder: str, destination: str, download_name: st
     if max_lines:
         writer = writer.option("maxRecordsPerFile", int(max_lines))
     writer.text(target)
+    _name_after(spark, target, download_name)
     return (spark.read.text(target)
             .groupBy(F.col("_metadata.file_name").alias("file_name"))
             .agg(F.count(F.lit(1)).alias("line_count")))
+
+
+def _name_after(spark: SparkSession, folder: str, download_name: str) -> None:
+    """Rename the written parts ``<stem>-00000<ext>``, ``<stem>-00001<ext>`` ... in part order."""
+    stem, dot, ext = download_name.rpartition(".")
+    if not dot:
+        stem, ext = download_name, "json"
+    _, fs = _fs(spark, folder)
+    for i, (path, _) in enumerate(part_files(spark, folder)):
+        src, _ = _fs(spark, path)
+        dst, _ = _fs(spark, join_path(folder, f"{stem}-{i:05d}.{ext}"))
+        if not fs.rename(src, dst):
+            raise OSError(f"could not name export file {path}")
