@@ -26,12 +26,15 @@ def register_files(spark: SparkSession, ledger: Ledger, objects: DataFrame) -> D
     fresh = (objects.where(F.col("object_key").startswith(UPLOAD_PREFIX))
              .join(known, "object_key", "left_anti"))
     tz = spark.conf.get("spark.sql.session.timeZone")
-    patches = fresh.select(
+    # New ids are written once before anything shuffles them, so a retried
+    # task cannot hand a file a second id.
+    staged = new_work_dir(spark, "registrations")
+    fresh.select(
         F.expr("uuid()").alias("job_id"), F.lit("PENDING").alias("status"),
         last_segment("object_key").alias("file_name"), F.col("size_bytes").alias("file_size"),
         F.col("object_key").alias("input_key"),
-        utc_text(F.col("modified_at"), tz).alias("created_at"))
-    stored = ledger.append(patches)
+        utc_text(F.col("modified_at"), tz).alias("created_at")).write.parquet(staged)
+    stored = ledger.append(spark.read.parquet(staged))
     return stored.select("input_key", "job_id", "status", "file_name", "file_size",
                          parse_utc("created_at").alias("created_at"))
 
