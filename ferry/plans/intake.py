@@ -9,7 +9,7 @@ from ferry.functions.times import parse_utc
 from ferry.operators.ledger import fold_jobs, known_input_keys
 from ferry.operators.ledger_store import Ledger, utc_text
 from ferry.operators.objects import last_segment
-from ferry.session import join_path, new_work_dir
+from ferry.session import join_path, new_work_dir, shared_root
 from ferry.sources import tables
 
 UPLOAD_PREFIX = "uploads/"
@@ -64,6 +64,7 @@ def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int
     cuts the growing lineage and keeps a lost executor from recomputing all
     earlier rounds. Returns ``node, component`` (the smallest node id).
     """
+    shared_root(spark)  # reliable checkpoints go to the shared folder
     edges = edges.select("node", "link").distinct().checkpoint()
     labels = edges.select("node").distinct().withColumn("component", F.col("node"))
     for _ in range(max_rounds):
