@@ -15,7 +15,7 @@ from ferry.session import join_path, new_work_dir
 from ferry.sources import tables
 from ferry.streaming.arrival import convert_stream, converted_rows
 from ferry.streaming.ledger import followed_jobs, follow_jobs, stored_jobs, upsert_jobs
-from ferry.streaming.requests import count_polls, poll_counts
+from ferry.streaming.requests import append_finished_windows, count_polls, poll_counts
 
 
 def watch_jobs(spark: SparkSession, root: str) -> DataFrame:
@@ -72,8 +72,11 @@ def poll_rate_per_minute(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "poll_rate")
     schema = tables.api_calls(spark, root).schema
     source, glob = tables.stream_source(spark, root, tables.API_CALLS)
+    finished = append_finished_windows(spark, source, schema, join_path(work, "finished"),
+                                       join_path(work, "finished-checkpoint"), glob=glob)
     q = count_polls(spark, source, schema, join_path(work, "counts"), join_path(work, "checkpoint"),
                     glob=glob)
+    finished.awaitTermination()
     q.awaitTermination()
     return poll_counts(spark, join_path(work, "counts"))
 

@@ -6,7 +6,8 @@ that are the only ones left out, and repeated deliveries of one request are
 dropped with state kept only within the watermark. Update output with a
 per-batch sink keeps every window's latest count, so the stored table ends
 equal to a batch count once the input is exhausted; windows behind the
-watermark are final.
+watermark are final, and a second query appends exactly those finished
+windows to a table.
 """
 
 from __future__ import annotations
@@ -25,18 +26,38 @@ def _is_poll():
     return (F.col("method") == "GET") & (F.col("resource") == "/jobs")
 
 
-def count_polls(spark: SparkSession, source: str, schema: StructType, sink: str,
-                checkpoint: str, available_now: bool = True, glob: str | None = None) -> StreamingQuery:
+def _per_minute(spark: SparkSession, source: str, schema: StructType, glob: str | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     calls = reader.parquet(source)
     polls = (calls.where(_is_poll()).withWatermark("received_at", LATENESS)
              .dropDuplicatesWithinWatermark(["call_id"]))
-    per_minute = (polls.groupBy(F.window("received_at", "1 minute").alias("w"))
-                  .agg(F.count(F.lit(1)).alias("polls"),
-                       F.size(F.collect_set("client_id")).cast("bigint").alias("clients"))
-                  .select(F.col("w.start").alias("window_start"), "polls", "clients"))
+    return (polls.groupBy(F.window("received_at", "1 minute").alias("w"))
+            .agg(F.count(F.lit(1)).alias("polls"),
+                 F.size(F.collect_set("client_id")).cast("bigint").alias("clients"))
+            .select(F.col("w.start").alias("window_start"), "polls", "clients"))
+
+
+def append_finished_windows(spark: SparkSession, source: str, schema: StructType, table: str,
+                            checkpoint: str, available_now: bool = True,
+                            glob: str | None = None) -> StreamingQuery:
+    """Append each window to ``table`` once the watermark has passed its end.
+
+    Rows in the table are final; windows still open when the input runs out
+    stay in the state until later rows move the watermark past them.
+    """
+    writer = (_per_minute(spark, source, schema, glob).writeStream.outputMode("append")
+              .format("parquet").option("path", table).option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else \
+        writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def count_polls(spark: SparkSession, source: str, schema: StructType, sink: str,
+                checkpoint: str, available_now: bool = True, glob: str | None = None) -> StreamingQuery:
+    """Keep every window's latest count (update output, stored per batch id)."""
+    per_minute = _per_minute(spark, source, schema, glob)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))

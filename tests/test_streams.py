@@ -16,3 +16,21 @@ CASES = [
 def test_matches_sql(spark, request, where, fn, sql):
     root = request.getfixturevalue(where)
     assert_same(fn(spark, root), root, sql)
+
+
+def test_finished_windows_are_final(spark, sf001, scratch):
+    import os
+    from ferry.plans.streams import POLL_RATE_PER_MINUTE_SQL
+    from ferry.sources import tables
+    from ferry.streaming.requests import append_finished_windows
+    from tests.support import duck, rows_of
+    source, glob = tables.stream_source(spark, sf001, tables.API_CALLS)
+    table = os.path.join(scratch, "finished")
+    append_finished_windows(spark, source, tables.api_calls(spark, sf001).schema, table,
+                            os.path.join(scratch, "ck"), glob=glob).awaitTermination()
+    finished = spark.read.parquet(table)
+    _, want = duck(sf001, POLL_RATE_PER_MINUTE_SQL)
+    expected = set(rows_of(spark.createDataFrame(want, "window_start timestamp, polls long, clients long")))
+    got = rows_of(finished)
+    assert got and set(got) <= expected
+    assert len(got) < len(expected)
