@@ -1,6 +1,6 @@
 """Models learned from the ledger: will a run fail, and how long will it take.
 
-Both are Spark ML pipelines trained where the data lives. Rows are split
+Both are Spark ML models fitted where the data lives. Rows are split
 into training and held-out sets by a hash of the job id, so a job's runs
 never fall on both sides, the split is the same on every run, and the
 held-out rows measure how well the model generalises.
@@ -86,11 +86,11 @@ def predict_job_failure(spark: SparkSession, root: str) -> DataFrame:
             .fillna(0.0, list(FAILURE_FEATURES))
             .withColumn("label", (F.col("outcome") == STATUS_FAILED).cast("double"))
             .withColumn("split", split_of(F.col("job_id"))))
-    pipeline = Pipeline(stages=[
+    estimator = Pipeline(stages=[
         VectorAssembler(inputCols=list(FAILURE_FEATURES), outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)])
-    model = _persisted(spark, pipeline.fit(data.where(F.col("split") == "train")), "failure_model")
+    model = _persisted(spark, estimator.fit(data.where(F.col("split") == "train")), "failure_model")
     scored = model.transform(data)
     return scored.select(
         "job_id", F.col("change_id").alias("run_change_id"), F.col("label").cast("boolean").alias("failed"),
@@ -115,7 +115,7 @@ def predict_run_seconds(spark: SparkSession, root: str) -> DataFrame:
     data = (data.withColumn("log_bytes", F.log1p("input_bytes"))
             .withColumn("log_records", F.log1p("records")))
     regression = LinearRegression(featuresCol="features", labelCol="seconds", elasticNetParam=1.0)
-    pipeline = Pipeline(stages=[
+    estimator = Pipeline(stages=[
         VectorAssembler(inputCols=["input_bytes", "records", "log_bytes", "log_records"],
                         outputCol="features"),
         regression])
@@ -123,7 +123,7 @@ def predict_run_seconds(spark: SparkSession, root: str) -> DataFrame:
     # rows: where size and row count carry little signal it shrinks the model
     # towards the mean run time instead of fitting noise.
     grid = ParamGridBuilder().addGrid(regression.regParam, [0.0, 1.0, 10.0, 100.0]).build()
-    search = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, numFolds=3, seed=7,
+    search = CrossValidator(estimator=estimator, estimatorParamMaps=grid, numFolds=3, seed=7,
                             evaluator=RegressionEvaluator(labelCol="seconds", metricName="rmse"))
     best = search.fit(data.where(F.col("split") == "train")).bestModel
     model = _persisted(spark, best, "run_time_model")
