@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ferry.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, utc_date
+from ferry.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, parse_utc, utc_date
 from ferry.operators.ledger import STATUS_PENDING, STATUS_RUNNING, distinct_changes, event_time
 from ferry.operators.asof import running
 from ferry.operators.runs import closed_runs, last_run_per_job, seconds_between
@@ -300,3 +300,32 @@ SELECT {utc_day('started_at')} AS day, count(*) AS runs, CAST(sum(record_count)
             THEN sum(record_count) / sum(epoch_us(ended_at - started_at) / 1e6) END AS rows_per_second
 FROM d GROUP BY 1
 """
+
+
+def queue_wait_times(spark: SparkSession, root: str) -> DataFrame:
+    """Per registered job that was started: how long it waited from upload to first start.
+
+    ``created_at`` is the PENDING insert's time; ``first_started_at`` the
+    earliest RUNNING change time (UTC) of the job. One aggregation per job.
+    """
+    changes = tables.job_changes(spark, root)
+    is_run = F.col("status") == STATUS_RUNNING
+    per_job = changes.groupBy("job_id").agg(
+        F.min(F.when(F.col("status") == STATUS_PENDING, parse_utc("created_at"))).alias("created_at"),
+        F.min(F.when(is_run, parse_utc("updated_at"))).alias("first_started_at"))
+    return (per_job.where(F.col("created_at").isNotNull() & F.col("first_started_at").isNotNull())
+            .withColumn("wait_seconds",
+                        seconds_between(F.col("created_at"), F.col("first_started_at"))))
+
+
+QUEUE_WAIT_TIMES_SQL = f"""
+WITH j AS (
+  SELECT job_id,
+         min({utc('created_at')}) FILTER (WHERE status = 'PENDING') AS created_at,
+         min({utc('updated_at')}) FILTER (WHERE status = 'RUNNING') AS first_started_at
+  FROM job_changes GROUP BY job_id
+)
+SELECT job_id, created_at, first_started_at,
+       epoch_us(first_started_at - created_at) / 1e6 AS wait_seconds
+FROM j WHERE created_at IS NOT NULL AND first_started_at IS NOT NULL
+"""
