@@ -19,7 +19,7 @@ from ferry.sources import tables
 
 
 def daily_operations_report(spark: SparkSession, root: str) -> DataFrame:
-    """One row per UTC day with any activity."""
+    """Uploads, runs, failures, rows converted, storage and API traffic per UTC day with any activity."""
     changes = distinct_changes(tables.job_changes(spark, root))
     uploads = (changes.where(F.col("op") == "INSERT")
                .select(utc_date(parse_utc("created_at")).alias("day"))
