@@ -55,3 +55,16 @@ def test_convert_on_arrival_no_duplicates_after_restart(spark, odd, scratch):
     back = converted_rows(spark, out, trips.schema)
     assert back.count() == trips.count()
     assert back.exceptAll(trips).count() == 0 and trips.exceptAll(back).count() == 0
+
+
+def test_follow_jobs_live_trigger(spark, odd, scratch):
+    changes = tables.job_changes(spark, odd).select(*CHANGE_COLUMNS)
+    src, ck, sink = (os.path.join(scratch, x) for x in ("src", "ck", "sink"))
+    _land(changes, src, 2, 0, 2)
+    query = follow_jobs(spark, src + "/*", ck, sink, available_now=False)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    want = fold_jobs(changes).select(*followed_jobs(spark, sink).columns)
+    assert _sorted(followed_jobs(spark, sink)) == _sorted(want)
