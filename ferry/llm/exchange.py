@@ -35,7 +35,7 @@ def by_key(keys: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, pa.Array]:
     """Distinct keys, and the packed places of each."""
     order = np.argsort(keys, kind="stable")
     keys, places = keys[order], places[order]
-    cuts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1], [True])))
+    cuts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1], [True]))) if len(keys) else np.zeros(1, int)
     return keys[cuts[:-1]], slices(places, cuts)
 
 

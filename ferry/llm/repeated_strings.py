@@ -3,14 +3,16 @@
 Two equal strings must meet in one suffix array. To bring them together,
 every string of the wanted length is tied to an anchor: of the short grams
 inside it, the one with the smallest fingerprint. Equal strings have equal
-anchors at equal distances. Anchors that occur once in the whole corpus are
-dropped. Around each other anchor the text that its strings can cover goes
-to the shard of the anchor's fingerprint.
-
-Each shard builds a suffix array (Larsson-Sadakane), takes common prefixes
-by Kasai's rule, and reads repeated strings off the runs of suffixes that
-share the wanted length. A shard with more text than one array should hold
-builds several and merges them by binary search.
+anchors at equal distances, and share at least half of what lies beyond the
+anchor, on its left or on its right. Anchors that share neither half with
+any other place in the corpus are dropped. Around the rest, the text that an
+anchor's strings can cover goes to the shard of the anchor's fingerprint.
+
+Each shard first merges equal pieces: all strings in them repeat. To find
+what the other pieces share, it builds a suffix array (Larsson-Sadakane),
+takes common prefixes by Kasai's rule, and reads repeated strings off the
+runs of suffixes that share the wanted length. A shard with more text than
+one array should hold builds several and merges them by binary search.
 """
 
 from __future__ import annotations
@@ -25,15 +27,16 @@ from pyspark.sql import functions as F
 from ferry.llm.exchange import BUCKETS_PER_PARTITION, by_key, repeated_places, slices, unpacked
 from ferry.llm.staging import documents, stored, with_key
 from ferry.llm.suffixes import common_prefixes, pack, suffix_order
-from ferry.llm.texts import in_spans, runs_of, spans_hash, text_blocks, window_starts
+from ferry.llm.texts import in_spans, mixed, runs_of, spans_hash, text_blocks, window_starts
 
 GRAM_BYTES = 32
 # Text that one suffix array holds.
-ARRAY_BYTES = 4 << 20
+ARRAY_BYTES = 2 << 20
 # Ends a piece of text in a suffix array; UTF-8 never holds this byte.
 _END = 0xFF
 _PLACE_BITS = np.uint64(31)
-_PIECES = "bucket int, anchors binary, keys binary, starts binary, sizes binary, offsets binary, text binary"
+_PIECES = ("bucket int, anchors binary, keys binary, starts binary, sizes binary, offsets binary, "
+           "contents binary, text binary")
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -47,12 +50,18 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(back[:size - width + 1], ahead[width - 1:size])
 
 
+def _spans(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Pairs of 32-bit places as single values."""
+    return starts.astype(np.int64) | ends.astype(np.int64) << 32
+
+
 def _grams(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     return spans_hash(data.astype(np.uint64) + np.uint64(1), at, at + GRAM_BYTES)
 
 
 def _anchors(batches, length: int):
-    """The anchor of every string of ``length`` bytes, each place once."""
+    """The anchor of every string of ``length`` bytes: the text to its left and to its right, each place once."""
+    half = (length - GRAM_BYTES + 1) // 2
     for rows, data, offsets in text_blocks(batches):
         strings = window_starts(offsets, length)
         if not len(strings):
@@ -63,7 +72,13 @@ def _anchors(batches, length: int):
         places = _smallest(ranked, length - GRAM_BYTES + 1)[strings] & np.uint64((1 << 31) - 1)
         places = places[np.concatenate(([True], places[1:] != places[:-1]))].astype(np.int64)
         doc = np.searchsorted(offsets, places, "right") - 1
-        yield hashes[places], rows.column("key").to_numpy()[doc], (places - offsets[doc]).astype(np.int32)
+        symbols = data.astype(np.uint64) + np.uint64(1)
+        left, right = places - half >= offsets[doc], places + GRAM_BYTES + half <= offsets[doc + 1]
+        found = np.concatenate((
+            spans_hash(symbols, places[left] - half, places[left] + GRAM_BYTES),
+            mixed(spans_hash(symbols, places[right], places[right] + GRAM_BYTES + half))))
+        doc, places = (np.concatenate((x[left], x[right])) for x in (doc, places))
+        yield found, rows.column("key").to_numpy()[doc], (places - offsets[doc]).astype(np.int32)
 
 
 def _pieces(batches, length: int, buckets: int):
@@ -73,15 +88,17 @@ def _pieces(batches, length: int, buckets: int):
     once. The other copies are known to repeat: they go as spans without text.
     """
     reach = length - GRAM_BYTES
-    names = ["bucket", "anchors", "keys", "starts", "sizes", "offsets", "text"]
+    names = ["bucket", "anchors", "keys", "starts", "sizes", "offsets", "contents", "text"]
     for rows, data, offsets in text_blocks(batches):
-        places = unpacked(rows.column("places"))
+        places = [np.unique(x) for x in unpacked(rows.column("places"))]
         doc = np.repeat(np.arange(rows.num_rows), [len(x) for x in places])
         anchors = np.concatenate(places).astype(np.int64) + offsets[doc]
         starts = np.maximum(anchors - reach, offsets[doc])
         ends = np.minimum(anchors + length, offsets[doc + 1])
-        hashes = _grams(data, anchors)
-        content = spans_hash(data.astype(np.uint64) + np.uint64(1), starts, ends) ^ (anchors - starts).astype(np.uint64)
+        # The smallest fingerprints were chosen, so they are scrambled once more to spread evenly.
+        hashes = mixed(_grams(data, anchors))
+        content = mixed(spans_hash(data.astype(np.uint64) + np.uint64(1), starts, ends)
+                        ^ (anchors - starts).astype(np.uint64))
         order = np.lexsort((content, hashes))
         first = np.concatenate(([True], (hashes[order][1:] != hashes[order][:-1])
                                 | (content[order][1:] != content[order][:-1])))
@@ -92,7 +109,7 @@ def _pieces(batches, length: int, buckets: int):
         if len(again):
             yield pa.RecordBatch.from_arrays(
                 [pa.array([int(hashes[again[0]] % np.uint64(buckets))], pa.int32()), pa.nulls(1, pa.binary()),
-                 *(pa.array([x[again].tobytes()]) for x in (keys, local, sizes)), *[pa.nulls(1, pa.binary())] * 2],
+                 *(pa.array([x[again].tobytes()]) for x in (keys, local, sizes)), *[pa.nulls(1, pa.binary())] * 3],
                 names=names)
         met = np.append(~first[1:], False)[first]
         order = order[first]
@@ -105,7 +122,8 @@ def _pieces(batches, length: int, buckets: int):
         yield pa.RecordBatch.from_arrays(
             [pa.array(bucket[cuts[:-1]]), slices(hashes[order], cuts), slices(keys[order], cuts),
              slices(local[order], cuts), slices(sizes[order], cuts),
-             slices(np.where(met, ~offset, offset), cuts), slices(text, before[cuts])], names=names)
+             slices(np.where(met, ~offset, offset), cuts), slices(content[order], cuts),
+             slices(text, before[cuts])], names=names)
 
 
 def _classes(text: np.ndarray, pieces: dict, length: int) -> tuple[np.ndarray, ...]:
@@ -116,10 +134,17 @@ def _classes(text: np.ndarray, pieces: dict, length: int) -> tuple[np.ndarray, .
     """
     packed, held = pack(text, 8)
     order = suffix_order(packed, held, length)
-    run = np.cumsum(common_prefixes(packed, order) < length)
+    strings = np.zeros(len(text), bool)
+    sizes = np.maximum(pieces["size"] - length + 1, 0)
+    strings[np.repeat(pieces["from"] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())] = True
+    order = order[strings[order]]
+    new = common_prefixes(packed, order) < length
+    run = np.cumsum(new)
     piece = np.searchsorted(pieces["from"], order, "right") - 1
-    whole = order + length <= pieces["from"][piece] + pieces["size"][piece]
-    order, run, piece = order[whole], run[whole], piece[whole]
+    # A string without its equal here only matters where another array may go on with its anchor.
+    anchor = pieces["anchor"][piece]
+    kept = ~(new & np.append(new[1:], True)) | (anchor == pieces["anchor"][0]) | (anchor == pieces["anchor"][-1])
+    order, run, piece = order[kept], run[kept], piece[kept]
     distance = order - pieces["from"][piece] - pieces["offset"][piece]
     by = np.lexsort((run, distance, pieces["anchor"][piece]))
     order, run, piece, distance = order[by], run[by], piece[by], distance[by]
@@ -152,79 +177,109 @@ def _merged(a: dict, b: dict, length: int) -> None:
     a["met"][met[met >= 0]] = True
 
 
-def _array(pieces: list[tuple], length: int) -> dict:
+def _array(pieces: dict, length: int) -> dict:
     """One suffix array over ``pieces`` and its classes of equal strings, with those that repeat marked."""
-    anchor, key, start, size, offset, texts = (np.concatenate(x) for x in zip(*pieces))
-    met, offset = offset < 0, np.where(offset < 0, ~offset, offset)
-    spread = np.full(len(texts) + len(size), _END, np.uint8)
-    spread[np.arange(len(texts)) + np.repeat(np.arange(len(size)), size)] = texts
-    info = {"anchor": anchor, "size": size.astype(np.int64), "offset": offset,
-            "from": np.cumsum(size.astype(np.int64) + 1) - size - 1}
+    size = pieces["size"].astype(np.int64)
+    spread = np.full(size.sum() + len(size), _END, np.uint8)
+    spread[np.arange(size.sum()) + np.repeat(np.arange(len(size)), size)] = pieces["text"]
+    info = pieces | {"size": size, "from": np.cumsum(size + 1) - size - 1}
     order, piece, new, distance, packed = _classes(spread, info, length)
     counts = np.diff(np.append(new, len(order)))
-    repeats = counts > 1
-    if len(new):
-        repeats |= np.add.reduceat(met[piece].astype(np.int64), new) > 0
-    return {"heads": order[new], "anchor": anchor[piece[new]], "distance": distance[new], "packed": packed,
-            "met": repeats, "counts": counts, "keys": key[piece],
-            "places": (order - info["from"][piece] + start[piece]).astype(np.int32)}
+    return {"heads": order[new], "anchor": pieces["anchor"][piece[new]], "distance": distance[new], "packed": packed,
+            "met": counts > 1, "counts": counts, "order": order, "pieces": info}
+
+
+def _found(array: dict, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Document keys and spans that the repeated strings of an array cover, outside pieces known to repeat."""
+    flags = np.zeros(len(array["packed"]), bool)
+    flags[array["order"]] = np.repeat(array["met"], array["counts"])
+    starts, ends = runs_of(flags)
+    pieces = array["pieces"]
+    piece = np.searchsorted(pieces["from"], starts, "right") - 1
+    shift = pieces["start"][piece] - pieces["from"][piece]
+    own = ~pieces["known"][piece]
+    return pieces["key"][piece][own], _spans(starts + shift, ends - 1 + length + shift)[own]
+
+
+def _open_pieces(pieces: dict) -> np.ndarray:
+    """Distinct pieces, in order of anchor, of the anchors where one is not known to repeat and has company."""
+    order = np.lexsort((pieces["content"], pieces["anchor"]))
+    anchor, content = pieces["anchor"][order], pieces["content"][order]
+    other = np.concatenate(([True], anchor[1:] != anchor[:-1]))
+    new = other | np.concatenate(([True], content[1:] != content[:-1]))
+    alone = new & np.append(new[1:], True)
+    pieces["known"][order] |= ~alone
+    order, other = order[new], np.flatnonzero(other[new])
+    held = np.diff(np.append(other, len(order)))
+    unknown = np.add.reduceat((~pieces["known"][order]).astype(np.int64), other)
+    return order[np.repeat((held > 1) & (unknown > 0), held)]
 
 
 def _repeats(batches, length: int):
-    """Starts of repeated strings, per document, from the pieces of each bucket."""
-    def told(keys: np.ndarray, starts: np.ndarray):
-        ids, packed = by_key(keys, starts)
+    """Spans of repeated strings, per document, from the pieces of each bucket."""
+    fields = {"anchor": np.uint64, "key": np.int64, "start": np.int32, "size": np.int32, "offset": np.int32,
+              "content": np.uint64, "text": np.uint8}
+
+    def told(keys: np.ndarray, spans: np.ndarray):
+        ids, packed = by_key(keys, spans)
         return pa.RecordBatch.from_arrays([pa.array(ids), packed], names=["key", "places"])
 
-    def settle(pieces: list[tuple]):
-        if not pieces:
+    def settle(rows: list[tuple]):
+        if not rows:
             return
-        anchor, key, start, size, offset, texts = (np.concatenate(x) for x in zip(*pieces))
-        order = np.argsort(anchor, kind="stable")
-        before = np.cumsum(size.astype(np.int64)) - size
-        part = (np.cumsum(size[order].astype(np.int64)) - 1) // ARRAY_BYTES if len(order) else order
+        pieces = {name: np.concatenate([np.frombuffer(r[i], kind) for r in rows])
+                  for i, (name, kind) in enumerate(fields.items())}
+        pieces["known"] = pieces["offset"] < 0
+        pieces["offset"] = np.where(pieces["known"], ~pieces["offset"], pieces["offset"])
+        size = pieces["size"].astype(np.int64)
+        begin = np.cumsum(size) - size
+        order = _open_pieces(pieces)
+        whole = pieces["known"] & (size >= length)
+        if whole.any():
+            yield told(pieces["key"][whole], _spans(pieces["start"], pieces["start"] + size)[whole])
+        part = np.cumsum(size[order]) // ARRAY_BYTES
         arrays: list[dict] = []
-        for number in range(int(part[-1]) + 1):
+        for number in np.unique(part):
             own = order[part == number]
-            if not len(own):
-                continue
-            ends = np.cumsum(size[own].astype(np.int64))
-            text = texts[np.arange(ends[-1]) + np.repeat(before[own] - ends + size[own], size[own])]
-            array = _array([(anchor[own], key[own], start[own], size[own], offset[own], text)], length)
+            ends = np.cumsum(size[own])
+            chosen = {name: pieces[name][own] for name in (*fields, "known") if name != "text"}
+            chosen["text"] = pieces["text"][np.arange(ends[-1]) + np.repeat(begin[own] - ends + size[own], size[own])]
+            array = _array(chosen, length)
+            # Only an anchor cut in two by the size of the arrays has strings in both.
+            first = chosen["anchor"][0]
+            shared = [a for a in arrays if a["pieces"]["anchor"][-1] == first]
             for other in arrays:
-                if len(other["anchor"]) and len(array["anchor"]) and other["anchor"][-1] >= array["anchor"][0]:
-                    _merged(other, array, length)
-            arrays.append(array)
+                if other not in shared:
+                    yield told(*_found(other, length))
+            for other in shared:
+                _merged(other, array, length)
+            arrays = [*shared, array]
         for array in arrays:
-            chosen = np.repeat(array["met"], array["counts"])
-            if chosen.any():
-                yield told(array["keys"][chosen], array["places"][chosen])
+            yield told(*_found(array, length))
 
-    bucket, pieces = None, []
+    bucket, rows = None, []
     for batch in batches:
-        for number, *row in zip(*(batch.column(i).to_pylist() for i in range(7))):
+        for number, *row in zip(*(batch.column(i).to_pylist() for i in range(8))):
             if row[0] is None:
                 keys, starts, sizes = (np.frombuffer(x, t) for x, t in zip(row[1:4], (np.int64, np.int32, np.int32)))
-                counts = np.maximum(sizes - length + 1, 0)
-                within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-                yield told(np.repeat(keys, counts), (np.repeat(starts, counts) + within).astype(np.int32))
+                whole = sizes >= length
+                yield told(keys[whole], _spans(starts, starts + sizes)[whole])
                 continue
             if number != bucket:
-                yield from settle(pieces)
-                bucket, pieces = number, []
-            pieces.append(tuple(np.frombuffer(x, t) for x, t in zip(
-                row, (np.uint64, np.int64, np.int32, np.int32, np.int32, np.uint8))))
-    yield from settle(pieces)
+                yield from settle(rows)
+                bucket, rows = number, []
+            rows.append(row)
+    yield from settle(rows)
 
 
-def _cut(batches, length: int):
+def _cut(batches):
     """Drop every byte that a repeated string covers."""
     for batch in batches:
         sizes, removed, spans, kept = [], [], [], []
-        for text, starts in zip(batch.column("text").cast(pa.large_binary()), unpacked(batch.column("places"))):
+        for text, covered in zip(batch.column("text").cast(pa.large_binary()), unpacked(batch.column("places"))):
             text = text.as_py() or b""
             sizes.append(len(text))
-            gone = in_spans(len(text), starts, starts + length) if len(starts) else np.zeros(0, bool)
+            gone = in_spans(len(text), covered[::2], covered[1::2]) if len(covered) else np.zeros(0, bool)
             spans.append(len(runs_of(gone)[0]))
             if len(gone):
                 text = np.frombuffer(text, np.uint8)[~gone].tobytes()
@@ -255,7 +310,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
                .groupBy("key").agg(F.collect_list("places").alias("places")))
     suspect = suspect.drop("places").join(repeats, "key", "left")
     return clean.unionByName(suspect).mapInArrow(
-        partial(_cut, length=length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+        _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def documents_without_repeated_strings(spark: SparkSession, root: str) -> DataFrame:

@@ -57,13 +57,13 @@ def suffix_order(packed: np.ndarray, held: int, depth: int) -> np.ndarray:
 
 
 def common_prefixes(packed: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """For bytes: how many bytes each suffix in ``order`` shares with the one before it.
+    """For bytes: how many bytes each suffix in ``order``, sorted, shares with the one before it.
 
     Kasai's rule: when suffix i - 1 follows suffix j - 1 and suffix i follows
     suffix j, the second pair shares one byte less than the first. Only the
     pairs that do not continue such a chain are compared in the text.
     """
-    size = len(order)
+    size = len(packed)
     before = np.full(size, -1, np.int64)
     before[order[1:]] = order[:-1]
     chained = np.zeros(size, bool)
