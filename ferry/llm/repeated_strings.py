@@ -31,7 +31,7 @@ from ferry.llm.texts import in_spans, mixed, runs_of, spans_hash, text_blocks, w
 
 GRAM_BYTES = 32
 # Text that one suffix array holds.
-ARRAY_BYTES = 2 << 20
+ARRAY_BYTES = 1 << 20
 # Ends a piece of text in a suffix array; UTF-8 never holds this byte.
 _END = 0xFF
 _PLACE_BITS = np.uint64(31)
@@ -246,13 +246,13 @@ def _repeats(batches, length: int):
             chosen["text"] = pieces["text"][np.arange(ends[-1]) + np.repeat(begin[own] - ends + size[own], size[own])]
             array = _array(chosen, length)
             # Only an anchor cut in two by the size of the arrays has strings in both.
-            first = chosen["anchor"][0]
-            shared = [a for a in arrays if a["pieces"]["anchor"][-1] == first]
+            shared = []
             for other in arrays:
-                if other not in shared:
+                if other["pieces"]["anchor"][-1] == chosen["anchor"][0]:
+                    _merged(other, array, length)
+                    shared.append(other)
+                else:
                     yield told(*_found(other, length))
-            for other in shared:
-                _merged(other, array, length)
             arrays = [*shared, array]
         for array in arrays:
             yield told(*_found(array, length))

@@ -34,9 +34,10 @@ def suffix_order(packed: np.ndarray, held: int, depth: int) -> np.ndarray:
     """Starts of all suffixes, sorted by at least their first ``depth`` symbols.
 
     Larsson-Sadakane refinement: after a round the order is right for the
-    first h symbols. A suffix still tied is then sorted by the rank of the
-    suffix h further on, which doubles h. Suffixes that already have a place
-    of their own are left alone.
+    first h symbols. A suffix still tied is then sorted by the ranks of the
+    suffixes h and 2h further on, which triples h; where three ranks exceed 63
+    bits, by the first alone, which doubles it. Suffixes that already have a
+    place of their own are left alone.
     """
     size = len(packed)
     order = np.argsort(packed)
@@ -44,15 +45,18 @@ def suffix_order(packed: np.ndarray, held: int, depth: int) -> np.ndarray:
     ranks = np.full(size + 1, -1, np.int64)
     ranks[order] = np.maximum.accumulate(np.where(heads, np.arange(size), 0))
     tied = np.flatnonzero(_shared(heads)) if size else order
+    steps = 2 if (size + 1) ** 3 < 1 << 63 else 1
     while held < depth and len(tied):
         suffixes = order[tied]
-        keys = ranks[suffixes] * (size + 1) + ranks[np.minimum(suffixes + held, size)] + 1
+        keys = ranks[suffixes]
+        for step in range(1, steps + 1):
+            keys = keys * (size + 1) + ranks[np.minimum(suffixes + step * held, size)] + 1
         by = np.argsort(keys)
         suffixes, heads = suffixes[by], _heads(keys[by])
         order[tied] = suffixes
         ranks[suffixes] = tied[np.maximum.accumulate(np.where(heads, np.arange(len(tied)), 0))]
         tied = tied[_shared(heads)]
-        held *= 2
+        held *= steps + 1
     return order
 
 
