@@ -249,12 +249,11 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         pairs = stored(named.select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"), "near_pairs")
         links = links.union(confirmed(pairs))
         if named.where("more").isEmpty():
+            labels = labels if pairs.isEmpty() else connected_components(links)
             break
         tried = tried.union(pairs)
         members = members.drop("component")
         most *= 32
-    labels = connected_components(links)
-
     groups = (nodes.select(*same, "node").join(labels, "node", "left")
               .select(*same, F.coalesce("component", "node").alias("component_id")))
     return (signed.select("doc_id", *same).join(groups, same, "left")
