@@ -44,8 +44,11 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def _queries(ids: list, texts: list[str], window: int) -> dict:
     """The benchmark block's windows, each distinct one once, and the items that hold it."""
     batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])
-    (_, data, offsets), = text_blocks([batch], limit=1 << 40)
-    hashes, firsts = _words(data, offsets)
+    hashes, firsts = np.empty(0, np.uint64), np.zeros(1, np.int64)
+    for _, data, offsets in text_blocks([batch], limit=1 << 40):
+        hashes, firsts = _words(data, offsets)
+    if not len(hashes):
+        return {"low": np.empty((0, 1), np.uint64)}
     vocabulary, words = np.unique(hashes, return_inverse=True)
     bits = max(int(len(vocabulary) + 1).bit_length(), 8)
     held = 64 // bits
@@ -56,7 +59,7 @@ def _queries(ids: list, texts: list[str], window: int) -> dict:
     lengths = np.minimum(sizes[items], window)
     at = np.arange(width * held)
     symbols = np.where(at < lengths[:, None],
-                       words[np.minimum(starts[:, None] + at, max(len(words) - 1, 0))] + 1 if len(words) else 0, 0)
+                       words[np.minimum(starts[:, None] + at, len(words) - 1)] + 1, 0)
     symbols, which = np.unique(symbols.astype(np.uint64), axis=0, return_inverse=True)
     shifts = np.array([bits * (held - 1 - i) for i in range(held)], np.uint64)
     top = np.uint64((1 << bits) - 1)
