@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferry.functions.times import parse_utc
+from ferry.operators.components import connected_components, star_edges
 from ferry.operators.ledger import fold_jobs, known_input_keys
 from ferry.operators.ledger_store import Ledger, utc_text
 from ferry.operators.objects import last_segment
-from ferry.session import join_path, new_work_dir, shared_root
+from ferry.session import join_path, new_work_dir
 from ferry.sources import tables
 
 UPLOAD_PREFIX = "uploads/"
@@ -55,31 +56,6 @@ WHERE starts_with(object_key, 'uploads/')
 """
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Components of a bipartite graph given as ``(node, link)`` edges.
-
-    Every node starts labelled with itself; each round a link takes the
-    smallest label of its nodes, then a node the smallest label of its
-    links, until no label changes. Labels are checkpointed each round, which
-    cuts the growing lineage and keeps a lost executor from recomputing all
-    earlier rounds. Returns ``node, component`` (the smallest node id).
-    """
-    shared_root(spark)  # reliable checkpoints go to the shared folder
-    edges = edges.select("node", "link").distinct().checkpoint()
-    labels = edges.select("node").distinct().withColumn("component", F.col("node"))
-    for _ in range(max_rounds):
-        link_labels = (edges.join(labels, "node").groupBy("link")
-                       .agg(F.min("component").alias("component")))
-        new = (edges.join(link_labels, "link").groupBy("node")
-               .agg(F.min("component").alias("component"))).checkpoint()
-        changed = (new.join(labels.withColumnRenamed("component", "before"), "node")
-                   .where(F.col("component") < F.col("before")).limit(1).count())
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-
-
 def duplicate_upload_groups(spark: SparkSession, root: str) -> DataFrame:
     """Jobs uploading the same file: same exact name, or same real size and etag, chained."""
     jobs = (fold_jobs(tables.job_changes(spark, root)).where(F.col("file_name").isNotNull())
@@ -92,7 +68,7 @@ def duplicate_upload_groups(spark: SparkSession, root: str) -> DataFrame:
                  .select(F.col("job_id").alias("node"),
                          F.concat(F.lit("object:"), F.col("size_bytes").cast("string"),
                                   F.lit("/"), "etag").alias("link")))
-    labels = connected_components(spark, by_name.unionByName(by_object))
+    labels = connected_components(star_edges(by_name.unionByName(by_object)))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return (labels.join(sizes, "component").where(F.col("group_size") >= 2)
             .select(F.col("node").alias("job_id"), F.col("component").alias("group_id"),

@@ -96,8 +96,11 @@ def peak_concurrency(spark: SparkSession, root: str) -> DataFrame:
     levels = (deltas.join(hour_carry, "hour")
               .select("day", "t", (F.col("carry") + F.sum("delta").over(in_hour)).alias("level")))
     midnight = F.timestamp_micros(F.unix_date("day").cast("long") * F.lit(MICROS_PER_DAY))
-    # The level at the start of a day is the carry from earlier days.
-    openings = carry.select("day", midnight.alias("t"), F.col("carry").alias("level"))
+    # The level at the start of a day is the carry from earlier days and what
+    # starts or ends at midnight itself.
+    at_midnight = deltas.where(F.col("t") == midnight).select("day", F.col("delta").alias("change"))
+    openings = carry.join(at_midnight, "day", "left").select(
+        "day", midnight.alias("t"), (F.col("carry") + F.coalesce("change", F.lit(0))).alias("level"))
     candidates = levels.unionByName(openings).join(start_days, "day", "left_semi")
     best = F.max(F.struct(F.col("level"), (-F.unix_micros("t")).alias("neg_t")))
     return (candidates.groupBy("day").agg(best.alias("best"))
@@ -117,7 +120,7 @@ cand AS (
   SELECT {utc_day('t')} AS day, t, level FROM lv
   UNION ALL
   SELECT day, CAST(day AS TIMESTAMP) AT TIME ZONE 'UTC',
-         coalesce((SELECT arg_max(level, t) FROM lv WHERE t < CAST(day AS TIMESTAMP) AT TIME ZONE 'UTC'), 0)
+         coalesce((SELECT arg_max(level, t) FROM lv WHERE t <= CAST(day AS TIMESTAMP) AT TIME ZONE 'UTC'), 0)
   FROM days
 )
 SELECT day, CAST(max(level) AS BIGINT) AS peak, arg_min(t, {{'l': -level, 't': t}}) AS peak_at

@@ -41,7 +41,8 @@ def output_objects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trip_records(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, TRIP_RECORDS)
+    """All payload rows; a column that only some files hold is null in the others."""
+    return spark.read.option("mergeSchema", "true").parquet(table_path(root, TRIP_RECORDS))
 
 
 def stream_source(spark: SparkSession, root: str, name: str) -> tuple[str, str | None]:

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ferry.operators.convert import route_to_jobs, write_json_lines
+from ferry.operators.convert import write_json_lines
 from ferry.operators.ledger_store import Ledger
 from ferry.plans import conversion, payload
 from ferry.session import join_path, new_work_dir
@@ -119,16 +119,6 @@ def test_convert_many_folders_hold_their_rows(spark, sf001, scratch):
     assert {s.status for s in statuses} <= {"RUNNING", "COMPLETED", "FAILED"}
 
 
-def test_salted_routing_matches_broadcast(spark):
-    payload = spark.createDataFrame([("k1", i) for i in range(50)] + [("k2", 1), ("k3", 2)],
-                                    "source_key string, v int")
-    jobs = spark.createDataFrame([("j1", "k1"), ("j2", "k2")], "job_id string, source_key string")
-    a = route_to_jobs(payload, jobs, "source_key", 2)
-    b = route_to_jobs(payload, jobs, "source_key", 10**9)
-    assert a.count() == b.count() == 51
-    assert a.exceptAll(b).count() == 0
-
-
 def test_write_replaces_folder(spark, sf001):
     folder = new_work_dir(spark, "test-rewrite")
     trips = tables.trip_records(spark, sf001)
@@ -152,3 +142,44 @@ def test_resume_converts_only_jobs_without_result(spark, sf001):
     assert {r.status for r in first.collect()} <= {"COMPLETED", "FAILED"}
     again = conversion.convert_many(spark, ledger, trips, objs, bucket, run_id="run-stopped")
     assert again.count() == 0
+
+
+def test_plain_restart_converts_interrupted_jobs(spark, sf001):
+    work = new_work_dir(spark, "test-restart")
+    ledger = Ledger(spark, [tables.table_path(sf001, "job_changes")], join_path(work, "ledger"))
+    pending = conversion.fold_jobs(ledger.changes()).where("status = 'PENDING'").select("job_id")
+    wanted = {r.job_id for r in pending.collect()}
+    ledger.append(pending.select("job_id", F.lit("RUNNING").alias("status"), F.lit("run-stopped").alias("run_id")))
+    trips, objs = tables.trip_records(spark, sf001), tables.input_objects(spark, sf001)
+    results = conversion.convert_many(spark, ledger, trips, objs, join_path(work, "bucket"))
+    assert {r.job_id for r in results.collect()} == wanted
+
+
+def test_requested_jobs_convert_whatever_their_status(spark, sf001):
+    work = new_work_dir(spark, "test-requested")
+    ledger = Ledger(spark, [tables.table_path(sf001, "job_changes")], join_path(work, "ledger"))
+    trips, objs = tables.trip_records(spark, sf001), tables.input_objects(spark, sf001)
+    keys = trips.select(F.col("source_key").alias("input_key")).distinct()
+    uploaded = conversion.fold_jobs(ledger.changes()).join(keys, "input_key", "left_semi").orderBy("job_id").take(2)
+    ids = [r.job_id for r in uploaded]
+    asked = spark.createDataFrame([(i,) for i in [*ids, "unknown-job"]], "job_id string")
+    bucket = join_path(work, "bucket")
+    for _ in range(2):
+        got = {r.job_id: r for r in conversion.convert_many(spark, ledger, trips, objs, bucket,
+                                                           requested=asked).collect()}
+        assert set(got) == {*ids, "unknown-job"}
+        assert got.pop("unknown-job").status == "FAILED"
+        for result in got.values():
+            assert result.status == "COMPLETED"
+            assert read_output(spark, join_path(bucket, result.output_key)).count() == result.record_count
+
+
+def test_maps_with_typed_keys_survive_at_every_depth(spark):
+    rows = spark.sql("""
+        SELECT map(1, 'a') AS top, named_struct('m', map(2L, map('x', map(3, 4)))) AS inner,
+               array(map(date'2025-01-02', 1), null) AS listed, CAST(null AS struct<m: map<int, int>>) AS none""")
+    folder = new_work_dir(spark, "test-nested-maps")
+    assert write_json_lines(spark, rows, folder) == 1
+    back = read_output(spark, folder)
+    assert back.collect() == rows.collect()
+    assert [t for _, t in back.dtypes] == [t for _, t in rows.dtypes]

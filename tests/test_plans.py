@@ -1,6 +1,8 @@
 """The physical plans keep the properties the jobs are designed around."""
 
-from ferry.operators.convert import route_to_jobs, spread_if_narrow
+from pyspark.sql import functions as F
+
+from ferry.operators.convert import route_to_jobs
 from ferry.plans import conversion, jobs
 from ferry.sources import tables
 
@@ -15,16 +17,10 @@ def test_fold_shuffles_once_after_partial_aggregation(spark, sf001):
     assert "partial_max" in plan
 
 
-def test_wide_input_is_converted_without_shuffle(spark, sf001):
-    wide = tables.trip_records(spark, sf001).repartition(spark.sparkContext.defaultParallelism * 2)
-    rows = wide.sortWithinPartitions("source_key")
-    assert spread_if_narrow(spark, rows) is rows
-
-
 def test_small_job_list_is_broadcast(spark, sf001):
     trips = tables.trip_records(spark, sf001)
     jobs_df = spark.createDataFrame([("j", "k")], "job_id string, source_key string")
-    plan = _plan(route_to_jobs(trips, jobs_df, "source_key", 1))
+    plan = _plan(route_to_jobs(trips, F.broadcast(jobs_df), "source_key"))
     assert "BroadcastHashJoin" in plan
     assert "Exchange hashpartitioning(source_key" not in plan
 
