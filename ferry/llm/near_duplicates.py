@@ -196,6 +196,19 @@ def _squares(members: DataFrame) -> DataFrame:
         (F.col("block") == F.col("other")).alias("same"), "node", "component", "n_shingles", "i", "j")
 
 
+def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``node, component`` after joining the groups that the new links ``a, b`` connect."""
+    if links.isEmpty():
+        return labels
+    for end in ("a", "b"):
+        group = labels.select(F.col("node").alias(end), F.col("component").alias("_group"))
+        links = links.join(group, end).withColumn(end, F.col("_group")).drop("_group")
+    roots = connected_components(links.where("a <> b")).select(
+        F.col("node").alias("component"), F.col("component").alias("_root"))
+    return stored(labels.join(roots, "component", "left")
+                  .select("node", F.coalesce("_root", "component").alias("component")), "near_labels")
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Per row of ``docs``: ``doc_id, n_shingles, component_id, kept``.
 
@@ -233,11 +246,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     tried = stored(members.join(leaders, "bucket").where("node <> leader")
                    .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct(),
                    "near_pairs")
-    links = confirmed(tried)
+    labels = _joined(weights.select("node", F.col("node").alias("component")), confirmed(tried))
     most = 32
     while True:
-        labels = (weights.select("node").join(connected_components(links), "node", "left")
-                  .select("node", F.coalesce("component", "node").alias("component")))
         labelled = members.select("bucket", "node", "i", "j").join(labels, "node")
         mixed_up = (labelled.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"))
                     .where("least < most").select("bucket"))
@@ -247,9 +258,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         named = stored(squares.repartition("bucket", "across", "down").sortWithinPartitions("bucket", "across", "down")
                        .mapInArrow(_partners(percent, most), "a long, b long, more boolean"), "near_named")
         pairs = stored(named.select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"), "near_pairs")
-        links = links.union(confirmed(pairs))
+        labels = _joined(labels, confirmed(pairs))
         if named.where("more").isEmpty():
-            labels = labels if pairs.isEmpty() else connected_components(links)
             break
         tried = tried.union(pairs)
         members = members.drop("component")
