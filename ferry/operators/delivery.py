@@ -2,23 +2,23 @@
 
 Preview reads parts in name order and stops at the first part that yields
 enough lines: part files are listed by the file system (metadata only),
-empty ones are skipped without being opened, and only the leading non-empty
-parts are read, so a preview costs the same for a ten-row job and a
+empty ones are skipped without being opened, and of the others only the
+leading lines are read, so a preview costs the same for a ten-row job and a
 billion-row job. Export copies every line of every part exactly once.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.session import join_path
+from ferry.session import file_system, join_path
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+# Exported files are renamed this many at a time: each is a file-system metadata call.
+RENAME_THREADS = 32
 
 
 def part_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
@@ -26,7 +26,7 @@ def part_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
 
     Names starting with ``_`` or ``.`` (markers, schema, checksums) are not parts.
     """
-    p, fs = _fs(spark, folder)
+    p, fs = file_system(spark, folder)
     found = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
@@ -35,13 +35,22 @@ def part_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
     return sorted(found, key=lambda item: item[0].rsplit("/", 1)[-1])
 
 
-def _lines_in_order(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Lines of the given files with their order: file, block, position in block."""
-    return spark.read.text(paths).select(
-        F.col("_metadata.file_name").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("pos"),
-        F.col("value").alias("line"))
+def _leading_lines(spark: SparkSession, path: str, n: int) -> list[str]:
+    """The first ``n`` lines of one text file; no more of the file is read than they need."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    p, fs = file_system(spark, path)
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(p)
+    stream = fs.open(p)
+    try:
+        if codec is not None:
+            stream = codec.createInputStream(stream)
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines: list[str] = []
+        while len(lines) < n and (line := reader.readLine()) is not None:
+            lines.append(line)
+        return lines
+    finally:
+        stream.close()
 
 
 def first_lines(spark: SparkSession, folder: str, n: int) -> list[str]:
@@ -50,11 +59,8 @@ def first_lines(spark: SparkSession, folder: str, n: int) -> list[str]:
     for path, size in part_files(spark, folder):
         if len(lines) >= n:
             break
-        if size == 0:
-            continue
-        need = n - len(lines)
-        top = _lines_in_order(spark, [path]).orderBy("block", "pos").limit(need)
-        lines.extend(r.line for r in top.collect())
+        if size:
+            lines.extend(_leading_lines(spark, path, n - len(lines)))
     return lines
 
 
@@ -100,9 +106,14 @@ def _name_after(spark: SparkSession, folder: str, download_name: str) -> None:
     stem, dot, ext = download_name.rpartition(".")
     if not dot:
         stem, ext = download_name, "json"
-    _, fs = _fs(spark, folder)
-    for i, (path, _) in enumerate(part_files(spark, folder)):
-        src, _ = _fs(spark, path)
-        dst, _ = _fs(spark, join_path(folder, f"{stem}-{i:05d}.{ext}"))
+    _, fs = file_system(spark, folder)
+
+    def rename(i: int, path: str) -> None:
+        src, _ = file_system(spark, path)
+        dst, _ = file_system(spark, join_path(folder, f"{stem}-{i:05d}.{ext}"))
         if not fs.rename(src, dst):
             raise OSError(f"could not name export file {path}")
+
+    with ThreadPoolExecutor(max_workers=RENAME_THREADS) as pool:
+        for done in [pool.submit(rename, i, path) for i, (path, _) in enumerate(part_files(spark, folder))]:
+            done.result()

@@ -47,6 +47,12 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return _join(shared_root(spark), "ferry", purpose, uuid.uuid4().hex)
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop path object for ``path`` and the file system that holds it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def join_path(*parts: str) -> str:
     """Join path segments with ``/``; works for local paths and URIs alike."""
     return _join(*parts)
