@@ -69,15 +69,18 @@ def by_prefix(objects: DataFrame) -> DataFrame:
 def parts_per_key(objects: DataFrame, keys: DataFrame, key_col: str) -> DataFrame:
     """For each distinct value of ``keys[key_col]``: objects under ``<key>/``.
 
-    Returns ``key_col, part_count, run_parts, first_part, total_bytes``.
+    Returns ``key_col, part_count, data_parts, run_parts, first_part, total_bytes``.
+    Objects are summed up per prefix before the join, so that the prefix all
+    of them share reaches it as one row.
     """
     wanted = keys.select(F.col(key_col).alias("prefix")).where(F.col("prefix").isNotNull()).distinct()
-    under = by_prefix(objects.select("object_key", "size_bytes")).join(wanted, "prefix")
-    return (under.groupBy("prefix")
+    return (by_prefix(objects.select("object_key", "size_bytes")).groupBy("prefix")
             .agg(F.count(F.lit(1)).alias("part_count"),
+                 F.count_if(is_data_part(last_segment("object_key"))).alias("data_parts"),
                  F.count_if(is_run_part(last_segment("object_key"))).alias("run_parts"),
                  F.min("object_key").alias("first_part"),
                  F.sum("size_bytes").alias("total_bytes"))
+            .join(wanted, "prefix")
             .withColumnRenamed("prefix", key_col))
 
 

@@ -199,13 +199,8 @@ def input_output_size_ratio(spark: SparkSession, root: str) -> DataFrame:
             .select("job_id", "input_key", "output_key"))
     inputs = tables.input_objects(spark, root).select(
         F.col("object_key").alias("input_key"), F.col("size_bytes").alias("input_bytes"))
-    outputs = tables.output_objects(spark, root)
-    under = (by_prefix(outputs.select("object_key", "size_bytes"))
-             .join(jobs.select(F.col("output_key").alias("prefix")).distinct(), "prefix")
-             .groupBy("prefix")
-             .agg(F.sum("size_bytes").alias("output_bytes"),
-                  F.count_if(is_data_part(last_segment("object_key"))).alias("data_parts"))
-             .withColumnRenamed("prefix", "output_key"))
+    under = (parts_per_key(tables.output_objects(spark, root), jobs, "output_key")
+             .select("output_key", "data_parts", F.col("total_bytes").alias("output_bytes")))
     return (jobs.join(inputs, "input_key").join(under, "output_key")
             .where(F.col("data_parts") > 0)
             .select("job_id", "input_bytes", "output_bytes",
@@ -357,7 +352,11 @@ def download_requests_resolved(spark: SparkSession, root: str) -> DataFrame:
              .select("job_id", "call_id", "at", F.col("in_force")["output_key"].alias("output_key")))
     wanted = keyed.where(F.col("output_key").isNotNull()).select(
         F.col("output_key").alias("prefix")).distinct()
+    # Only prefixes as deep as some output key can match; the prefix that all objects share is not.
+    # Keys have at most 1,024 bytes, so there are few depths.
+    depths = changes.select(F.size(F.split("output_key", "/")).alias("depth")).distinct()
     objs = (by_prefix(tables.output_objects(spark, root).select("object_key", "modified_at"))
+            .withColumn("depth", F.size(F.split("prefix", "/"))).join(F.broadcast(depths), "depth")
             .join(wanted, "prefix", "left_semi"))
     listing = (objs.select("prefix", F.col("modified_at").alias("at"), F.lit(0).alias("kind"),
                            "object_key", F.lit(None).cast("bigint").alias("call_id"))
