@@ -183,3 +183,15 @@ def test_maps_with_typed_keys_survive_at_every_depth(spark):
     back = read_output(spark, folder)
     assert back.collect() == rows.collect()
     assert [t for _, t in back.dtypes] == [t for _, t in rows.dtypes]
+
+
+def test_saved_schemas_list_every_column_of_each_converted_job(spark, sf0001):
+    from ferry.plans.conversion import save_output_schemas
+
+    saved = save_output_schemas(spark, sf0001)
+    jobs = {r.job_id for r in saved.select("job_id").distinct().collect()}
+    assert jobs and saved.count() == 22 * len(jobs)
+    one = saved.where(saved.job_id == min(jobs)).orderBy("position").collect()
+    assert [(r.position, r.column_name, r.column_type) for r in one][:5] == [
+        (1, "source_key", "string"), (2, "vendor_id", "int"), (3, "pickup_at", "timestamp_ntz"),
+        (4, "dropoff_at", "timestamp_ntz"), (5, "store_and_fwd_flag", "string")]

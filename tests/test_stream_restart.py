@@ -8,7 +8,7 @@ from ferry.operators.ledger import fold_jobs
 from ferry.operators.ledger_store import CHANGE_COLUMNS
 from ferry.sources import tables
 from ferry.streaming.arrival import convert_stream, converted_rows
-from ferry.streaming.ledger import followed_jobs, follow_jobs, stored_jobs, upsert_jobs
+from ferry.streaming.ledger import followed_jobs, follow_jobs, merge_into_snapshot, stored_jobs, upsert_jobs
 from tests.support import rows_of
 
 
@@ -27,9 +27,9 @@ def test_follow_jobs_survives_restart(spark, odd, scratch):
     changes = tables.job_changes(spark, odd).select(*CHANGE_COLUMNS)
     src, ck, sink = (os.path.join(scratch, x) for x in ("src", "ck", "sink"))
     _land(changes, src, 4, 0, 2)
-    follow_jobs(spark, src + "/*", ck, sink, max_files_per_trigger=1).awaitTermination()
+    follow_jobs(spark, src + "/*", ck, sink, max_files_per_trigger=1, full_every=3).awaitTermination()
     _land(changes, src, 4, 2, 4)
-    follow_jobs(spark, src + "/*", ck, sink, max_files_per_trigger=1).awaitTermination()
+    follow_jobs(spark, src + "/*", ck, sink, max_files_per_trigger=1, full_every=3).awaitTermination()
     want = fold_jobs(changes).select(*followed_jobs(spark, sink).columns)
     assert _sorted(followed_jobs(spark, sink)) == _sorted(want)
 
@@ -44,6 +44,22 @@ def test_upsert_snapshot_survives_restart(spark, odd, scratch):
     assert _sorted(stored_jobs(spark, table)) == _sorted(fold_jobs(changes))
 
 
+def test_snapshot_survives_stop_while_buckets_are_replaced(spark, odd, scratch):
+    changes = tables.job_changes(spark, odd).select(*CHANGE_COLUMNS)
+    half = F.pmod(F.xxhash64(*CHANGE_COLUMNS), F.lit(2))
+    table, damaged, staging = (os.path.join(scratch, x) for x in ("jobs", "damaged", "staged"))
+    merge = merge_into_snapshot(spark, table, staging, buckets=16)
+    merge(changes.where(half == 0), 0)
+    merge(changes.where(half == 1), 1)
+    # The table as a stop leaves it: buckets of the second batch are gone.
+    touched = spark.read.parquet(os.path.join(staging, "batch=1")).select("bucket").distinct()
+    rest = spark.read.parquet(table).join(touched.where("bucket % 2 = 0"), "bucket", "left_anti")
+    rest.write.partitionBy("bucket").parquet(damaged)
+    assert rest.count() < stored_jobs(spark, table).count()
+    merge_into_snapshot(spark, damaged, staging)(changes.where(half == 1), 1)
+    assert _sorted(stored_jobs(spark, damaged)) == _sorted(fold_jobs(changes))
+
+
 def test_convert_on_arrival_no_duplicates_after_restart(spark, odd, scratch):
     trips = tables.trip_records(spark, odd)
     src, ck, out = (os.path.join(scratch, x) for x in ("src", "ck", "out"))
