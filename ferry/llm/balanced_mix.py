@@ -114,18 +114,24 @@ def _balance(seed: int, level: int, last: bool):
     return balance
 
 
-def _sample(rows: DataFrame, most_rows: int, seed: int) -> DataFrame:
+def _sample(rows: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
     """Turn every ``chance`` into 0 or 1, level by level; ``rows`` bounds the open rows of the source."""
+    most_rows, all_rows, sources = (x or 0 for x in targets.agg(
+        F.max("rows"), F.sum("rows"), F.count(F.lit(1))).first())
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     settled, level, last = [], 0, False
     while not last:
         last = most_rows <= GROUP_ROWS
         group = F.pmod(F.xxhash64("key", F.lit(level)), F.ceil(F.col("rows") / GROUP_ROWS))
-        decided = stored(rows.groupBy("source_key", group.alias("group"))
-                         .applyInPandas(_balance(seed, level, last), rows.schema), "mix_flight")
+        # Groups take long for their few bytes, so they are spread by number, not merged by size.
+        spread = max(1, min(partitions, sources + all_rows // GROUP_ROWS))
+        grouped = rows.withColumn("group", group).repartition(spread, "source_key", "group")
+        decided = stored(grouped.groupBy("source_key", "group")
+                         .applyInPandas(_balance(seed, level, last), grouped.schema).drop("group"), "mix_flight")
         settled.append(decided.where("chance IN (0, 1)"))
         # A group of 4096 leaves one open at most, so this bound falls by far more than it must.
         rows = decided.where("chance NOT IN (0, 1)").withColumn("rows", F.ceil(F.col("rows") / FEWER).cast("long"))
-        most_rows, level = -(-most_rows // FEWER), level + 1
+        most_rows, all_rows, level = -(-most_rows // FEWER), all_rows // FEWER, level + 1
     return reduce(DataFrame.union, settled)
 
 
@@ -149,8 +155,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
                            .otherwise(0.0).alias("rate")), "mix_rates")
     chances = rated.where("size > 0").select("row", "key", "size", (F.col("rate") % 1).alias("chance"),
                                              F.xxhash64("source").alias("source_key"), "rows")
-    most_rows = targets.agg(F.max("rows")).first()[0] or 0
-    once_more = _sample(chances, most_rows, seed).select("row", "chance")
+    once_more = _sample(chances, targets, seed).select("row", "chance")
     return rated.join(once_more, "row", "left").select(
         "doc_id", "source", "size", "source_size", "target",
         F.when(F.col("size") > 0, F.floor("rate") + F.col("chance").cast("long")).otherwise(0).alias("copies"))
