@@ -4,22 +4,30 @@ A small network sees the two words on either side of a hidden one and gives
 a probability to every word. The sum of the log-probabilities of all words,
 each hidden in turn, is the document's pseudo-log-likelihood.
 
-Words are hashed into a fixed number of buckets. Training follows the usual
-scheme: each pass hides a random eighth of all positions of the whole
-corpus. Tasks train copies of the network on shuffled parts of it, and the
-copies are averaged after each pass.
+The network's words are a fixed number of buckets. A word's probability is
+that of its bucket, given the neighbours, times the word's share of all words
+of the corpus in that bucket. So a rare word stays unlikely in any company.
+The shares come from counts of every distinct word. Tasks look them up in
+bulk: a block of documents asks once for each of its words.
+
+Training follows the usual scheme: each pass hides a random eighth of all
+positions of the whole corpus. Tasks train copies of the network on shuffled
+parts of it, and the copies are averaged after each pass.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferry.llm.exchange import slices
 from ferry.llm.staging import documents, stored
 from ferry.llm.texts import SPACED, find_words, lower_ascii, text_blocks, word_hashes
 
@@ -32,10 +40,24 @@ PASSES = 2
 HIDDEN_SHARE = 8  # one position in so many is hidden per pass
 RATE = 0.03
 _BATCH = 2048
+_BLOCKS = "doc_ids array<long>, firsts array<long>, words binary, vocabulary binary"
 
 Network = dict[str, np.ndarray]
 
 
+class Learned(NamedTuple):
+    """A trained network and how often each word occurs in the corpus.
+
+    ``words`` has a row per part of the hash range, ``part, hashes, times``,
+    and ``totals`` the number of words in each bucket.
+    """
+
+    network: Network
+    totals: np.ndarray
+    words: DataFrame
+    parts: int
+
+
 def new_network(counts: np.ndarray | None = None) -> Network:
     """A network that knows only how often each word occurs, if ``counts`` are given."""
     rng = np.random.default_rng(3)
@@ -103,34 +125,98 @@ def _near(padded: np.ndarray, places: np.ndarray) -> np.ndarray:
     return np.stack([padded[places + side] for side in SIDES], axis=1)
 
 
-def _ids(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    data = lower_ascii(data)
-    starts, ends, firsts = find_words(data, offsets, SPACED)
-    return (word_hashes(data, starts, ends) % np.uint64(BUCKETS)).astype(np.int16), firsts
-
-
 def _encode(batches):
-    """The corpus as word buckets, in parts of a few hundred thousand words."""
+    """Blocks of documents: sorted hashes of their distinct words, and each word as a place among these."""
     for rows, data, offsets in text_blocks(batches):
-        padded, _ = _padded(*_ids(data, offsets))
-        for start in range(0, len(padded), 1 << 17):
-            yield pa.RecordBatch.from_arrays([pa.array([padded[start:start + (1 << 17)].tobytes()])], names=["words"])
+        data = lower_ascii(data)
+        starts, ends, firsts = find_words(data, offsets, SPACED)
+        vocabulary, words = np.unique(word_hashes(data, starts, ends), return_inverse=True)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([rows.column("doc_id").to_pylist()], pa.list_(pa.int64())),
+             pa.array([firsts.tolist()], pa.list_(pa.int64())), pa.array([words.astype(np.int32).tobytes()]),
+             pa.array([vocabulary.tobytes()])], names=["doc_ids", "firsts", "words", "vocabulary"])
+
+
+def _encoded(docs: DataFrame) -> DataFrame:
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return stored(docs.select("doc_id", "text").mapInArrow(_encode, _BLOCKS)
+                  .withColumn("block", F.monotonically_increasing_id()).repartition(parts), "encoded_documents")
+
+
+def _rows(batches) -> Iterator[dict]:
+    return (batch.slice(i, 1).to_pylist()[0] for batch in batches for i in range(batch.num_rows))
+
+
+def _decode(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block's words, the bucket of each word of its vocabulary, and the number of words before each document."""
+    buckets = (np.frombuffer(row["vocabulary"], np.uint64) % np.uint64(BUCKETS)).astype(np.int16)
+    return np.frombuffer(row["words"], np.int32), buckets, np.array(row["firsts"])
 
 
 def _count(batches):
-    counts = np.zeros(BUCKETS + 1, np.int64)
-    for batch in batches:
-        for words in batch.column("words").to_pylist():
-            counts += np.bincount(np.frombuffer(words, np.int16), minlength=BUCKETS + 1)
-    yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS)), pa.array(counts[:-1])], names=["word", "times"])
+    counts = np.zeros(BUCKETS, np.int64)
+    for row in _rows(batches):
+        words, buckets, _ = _decode(row)
+        counts += np.bincount(buckets[words], minlength=BUCKETS)
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS)), pa.array(counts)], names=["word", "times"])
+
+
+def _send(batches, parts: int):
+    """The distinct words of each block and how often it has them, a row per part of the hash range."""
+    for row in _rows(batches):
+        hashes = np.frombuffer(row["vocabulary"], np.uint64)
+        if len(hashes):
+            times = np.bincount(np.frombuffer(row["words"], np.int32))
+            part = ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
+            cuts = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1], [True])))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(part[cuts[:-1]]), pa.array(np.full(len(cuts) - 1, row["block"])), slices(hashes, cuts),
+                 slices(times, cuts)], names=["part", "block", "hashes", "times"])
+
+
+def _sent(blocks: DataFrame, parts: int) -> DataFrame:
+    return blocks.mapInArrow(partial(_send, parts=parts), "part int, block long, hashes binary, times binary")
+
+
+def _add_up(batches):
+    for row in _rows(batches):
+        hashes = np.frombuffer(b"".join(x["hashes"] for x in row["sent"]), np.uint64)
+        times = np.frombuffer(b"".join(x["times"] for x in row["sent"]), np.int64)
+        words, which = np.unique(hashes, return_inverse=True)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([row["part"]], pa.int32()), pa.array([words.tobytes()]),
+             pa.array([np.bincount(which, weights=times).astype(np.int64).tobytes()])],
+            names=["part", "hashes", "times"])
+
+
+def _look_up(batches):
+    """How often the corpus has the words that each block asks for; 1 for a word it doesn't have."""
+    for row in _rows(batches):
+        known = np.frombuffer(row["hashes"] or b"", np.uint64)
+        ends = np.append(known, np.uint64(0))
+        times = np.append(np.frombuffer(row["times"] or b"", np.int64), 1)
+        for asked in row["asked"]:
+            hashes = np.frombuffer(asked["hashes"], np.uint64)
+            at = np.searchsorted(known, hashes)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([asked["block"]]), pa.array([row["part"]], pa.int32()),
+                 pa.array([np.where(ends[at] == hashes, times[at], 1).tobytes()])], names=["block", "part", "times"])
+
+
+def _with_times(blocks: DataFrame, learned: Learned) -> DataFrame:
+    """The blocks, and in ``found`` how often the corpus has each word of their vocabulary, in parts."""
+    asked = (_sent(blocks, learned.parts).groupBy("part")
+             .agg(F.collect_list(F.struct("block", "hashes")).alias("asked")))
+    found = (asked.join(learned.words, "part", "left").mapInArrow(_look_up, "block long, part int, times binary")
+             .groupBy("block").agg(F.array_sort(F.collect_list(F.struct("part", "times"))).alias("found")))
+    return blocks.join(found, "block", "left")
 
 
 def train(net: Network, parts, number: int) -> Network:
-    """One pass of Adagrad steps over parts of the corpus."""
+    """One pass of Adagrad steps over parts of the corpus, each padded with gaps."""
     net = {k: v.copy() for k, v in net.items()}
     sums = {k: np.full_like(v, 1e-8) for k, v in net.items()}
-    for part in parts:
-        padded = np.concatenate((np.full(2, GAP), np.frombuffer(part, np.int16), np.full(2, GAP)))
+    for padded in parts:
         rng = np.random.default_rng([number, len(padded), int(padded[:1000].sum())])
         places = np.flatnonzero((padded != GAP) & (rng.integers(0, HIDDEN_SHARE, len(padded)) == 0))
         rng.shuffle(places)
@@ -158,10 +244,12 @@ def _unpack(data: bytes) -> Network:
 
 
 def _train_copy(batches, net, number: int):
-    parts = (x for batch in batches for x in batch.column("words").to_pylist())
-    first = next(parts, None)
+    rows = _rows(batches)
+    first = next(rows, None)
     if first is not None:
-        copy = train(_unpack(net.value), (x for y in ([first], parts) for x in y), number)
+        blocks = (_decode(row) for some in ([first], rows) for row in some)
+        padded = (_padded(buckets[words], firsts)[0] for words, buckets, firsts in blocks)
+        copy = train(_unpack(net.value), padded, number)
         yield pa.RecordBatch.from_arrays([pa.array([_pack(copy)]), pa.array([1])], names=["net", "copies"])
 
 
@@ -176,51 +264,64 @@ def _average(batches):
                                          names=["net", "copies"])
 
 
-def learn_network(docs: DataFrame) -> Network:
-    """Train on all texts of ``docs``. The driver gets the square root of the number of copies at most."""
-    spark = docs.sparkSession
+def _learn(blocks: DataFrame) -> Learned:
+    spark = blocks.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    corpus = stored(docs.select("text").mapInArrow(_encode, "words binary")
-                    .repartition(parts, F.xxhash64("words")), "encoded_corpus")
-    counts = (corpus.mapInArrow(_count, "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
-              .orderBy("word").toArrow())
-    net = _pack(new_network(counts["times"].to_numpy()))
+    words = stored(_sent(blocks, parts).groupBy("part").agg(F.collect_list(F.struct("hashes", "times")).alias("sent"))
+                   .mapInArrow(_add_up, "part int, hashes binary, times binary"), "word_counts")
+    counts = (blocks.mapInArrow(_count, "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
+              .orderBy("word").toArrow())["times"].to_numpy()
+    net = _pack(new_network(counts))
     for number in range(PASSES):
-        copies = corpus.mapInArrow(partial(_train_copy, net=spark.sparkContext.broadcast(net), number=number),
+        copies = blocks.mapInArrow(partial(_train_copy, net=spark.sparkContext.broadcast(net), number=number),
                                    "net binary, copies long")
         means = copies.repartition(math.isqrt(parts) + 1).mapInArrow(_average, "net binary, copies long").toArrow()
         net = next((b.column("net")[0].as_py() for b in _average(means.combine_chunks().to_batches())), net)
-    return _unpack(net)
+    return Learned(_unpack(net), counts, words, parts)
+
+
+def learn_network(docs: DataFrame) -> Learned:
+    """Train on all texts of ``docs``. The driver gets the square root of the number of copies at most."""
+    return _learn(_encoded(docs))
 
 
-def _score(batches, net):
+def _score(batches, net, totals: np.ndarray):
     network = _unpack(net.value)
-    for rows, data, offsets in text_blocks(batches):
-        ids, firsts = _ids(data, offsets)
+    for row in _rows(batches):
+        words, buckets, firsts = _decode(row)
+        times = np.frombuffer(b"".join(x["times"] for x in row["found"] or ()), np.int64)
+        # One more word in each bucket stands for all that the corpus doesn't have.
+        shares = np.log(times) - np.log(totals[buckets] + 1)
+        ids = buckets[words]
         padded, places = _padded(ids, firsts)
-        found = np.zeros(len(ids) + 1)
+        found = shares[words]
         for start in range(0, len(ids), 1 << 14):
             own = slice(start, min(start + (1 << 14), len(ids)))
-            found[own] = _step(network, _near(padded, places[own]), ids[own])
+            found[own] += _step(network, _near(padded, places[own]), ids[own])
         sums = np.concatenate(([0.0], np.cumsum(found)))
-        yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(np.diff(firsts)),
+        yield pa.RecordBatch.from_arrays([pa.array(row["doc_ids"], pa.int64()), pa.array(np.diff(firsts)),
                                           pa.array(sums[firsts[1:]] - sums[firsts[:-1]])],
                                          names=["doc_id", "n_words", "log_likelihood"])
 
 
-def score_documents(docs: DataFrame, network: Network) -> DataFrame:
+def _scored(blocks: DataFrame, learned: Learned) -> DataFrame:
+    net = blocks.sparkSession.sparkContext.broadcast(_pack(learned.network))
+    return (_with_times(blocks, learned)
+            .mapInArrow(partial(_score, net=net, totals=learned.totals),
+                        "doc_id long, n_words long, log_likelihood double")
+            .withColumn("per_word", F.try_divide("log_likelihood", "n_words")))
+
+
+def score_documents(docs: DataFrame, learned: Learned) -> DataFrame:
     """``doc_id, n_words, log_likelihood, per_word`` for every row of ``docs``.
 
     Null and wordless texts have no words, a log-likelihood of 0 and a null
     ``per_word``. Other columns are ignored.
     """
-    net = docs.sparkSession.sparkContext.broadcast(_pack(network))
-    return (docs.select("doc_id", "text")
-            .mapInArrow(partial(_score, net=net), "doc_id long, n_words long, log_likelihood double")
-            .withColumn("per_word", F.try_divide("log_likelihood", "n_words")))
+    return _scored(_encoded(docs), learned)
 
 
 def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     """The pseudo-log-likelihood of every document under a network trained on all of them."""
-    docs = documents(spark, root)
-    return score_documents(docs, learn_network(docs))
+    blocks = _encoded(documents(spark, root))
+    return _scored(blocks, _learn(blocks))

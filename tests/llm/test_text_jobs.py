@@ -12,10 +12,11 @@ from ferry.llm.language import identify_languages
 from ferry.llm.near_duplicates import near_duplicate_groups
 from ferry.llm.nearest_vectors import nearest_vectors
 from ferry.llm.personal_data import find_personal_data, ruled_spans
-from ferry.llm.pseudo_likelihood import learn_network, score_documents
+from ferry.llm.pseudo_likelihood import BUCKETS, learn_network, score_documents
 from ferry.llm.repeated_lines import remove_repeated_lines
 from ferry.llm.repeated_passages import remove_repeated_passages
 from ferry.llm.repeated_strings import remove_repeated_strings
+from ferry.llm.texts import word_hashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key long, kept boolean"
 
@@ -47,6 +48,24 @@ def test_near_copies_form_a_group(docs):
     assert (found[14].n_shingles, found[15].component_id, found[17].n_shingles) == (0, 15, 1)
 
 
+def test_rare_words_are_less_likely_than_frequent_ones_of_their_bucket(spark):
+    # Invented words; the rare one falls into the bucket of the frequent one.
+    names = [f"w{i}" for i in range(5000)]
+    data = np.frombuffer("".join(names).encode(), np.uint8)
+    ends = np.cumsum([len(n) for n in names])
+    buckets = word_hashes(data, np.concatenate(([0], ends[:-1])), ends) % np.uint64(BUCKETS)
+    frequent, rare = (names[i] for i in np.flatnonzero(buckets == buckets[0])[:2])
+    texts = [f"a b {frequent} c d"] * 200 + [f"a b {rare} c d", "a b c d"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    learned = learn_network(docs)
+    found = {r.doc_id: r.log_likelihood for r in score_documents(docs, learned).collect()}
+    assert found[0] - found[200] == pytest.approx(np.log(200))
+    # A word that the corpus lacks counts as one that it has once.
+    new = next(names[i] for i in np.flatnonzero(buckets == buckets[0])[2:])
+    other = spark.createDataFrame([(1, f"a b {new} c d")], docs.schema)
+    assert score_documents(other, learned).first().log_likelihood == pytest.approx(found[200])
+
+
 def test_passages_and_lines(spark):
     words = [f"w{i}" for i in range(50)]
     docs = spark.createDataFrame([(1, "a " + " ".join(words)), (2, " ".join(words) + " b"), (3, "a b")],
