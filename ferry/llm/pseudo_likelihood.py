@@ -10,9 +10,9 @@ of the corpus in that bucket. So a rare word stays unlikely in any company.
 The shares come from counts of every distinct word. Tasks look them up in
 bulk: a block of documents asks once for each of its words.
 
-Training follows the usual scheme: each pass hides a random eighth of all
-positions of the whole corpus. Tasks train copies of the network on shuffled
-parts of it, and the copies are averaged after each pass.
+Each pass of the training hides every word of the whole corpus once, in
+random order. Tasks train copies of the network on shuffled parts of it, and
+the copies are averaged after each pass.
 """
 
 from __future__ import annotations
@@ -37,7 +37,6 @@ GAP = BUCKETS  # stands for the words before the first and after the last
 SIDES = (-2, -1, 1, 2)
 WIDTH = 32
 PASSES = 2
-HIDDEN_SHARE = 8  # one position in so many is hidden per pass
 RATE = 0.03
 _BATCH = 2048
 _BLOCKS = "doc_ids array<long>, firsts array<long>, words binary, vocabulary binary"
@@ -72,42 +71,48 @@ def new_network(counts: np.ndarray | None = None) -> Network:
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
-    scores = np.exp(scores - scores.max(axis=1, keepdims=True))
-    return scores / scores.sum(axis=1, keepdims=True)
+    """Chances from the scores in each column, in place."""
+    scores -= scores.max(axis=0)
+    np.exp(scores, out=scores)
+    scores /= scores.sum(axis=0)
+    return scores
 
 
 def _step(net: Network, near: np.ndarray, words: np.ndarray, slopes: Network | None = None) -> np.ndarray:
-    """Log-probability of each word given its neighbours; also the gradients, if ``slopes`` is given."""
+    """Log-probability of each word given its neighbours; also the gradients, if ``slopes`` is given.
+
+    Words are columns, in order of their group, so that sums over scores add whole rows.
+    """
     order = np.argsort(words, kind="stable")
-    near, sorted_words = near[order], words[order]
-    hidden = np.tanh(sum(net["words"][i][near[:, i]] for i in range(len(SIDES))))
+    near, sorted_words = near[order].astype(np.intp), words[order]
+    hidden = np.ascontiguousarray(np.tanh(sum(net["words"][i].take(near[:, i], axis=0) for i in range(len(SIDES)))).T)
     group, member = np.divmod(sorted_words, BUCKETS // GROUPS)
     at = np.arange(len(words))
-    chance = _softmax(hidden @ net["group"] + net["group_bias"])
-    found = np.log(chance[at, group] + 1e-12)
-    if slopes is not None:
-        chance[at, group] -= 1
-        slopes["group"], slopes["group_bias"] = hidden.T @ chance, chance.sum(axis=0)
-        back = chance @ net["group"].T
-        slopes["member"], slopes["member_bias"] = np.zeros_like(net["member"]), np.zeros_like(net["member_bias"])
     cuts = np.searchsorted(group, np.arange(GROUPS + 1))
-    for g in np.unique(group):
-        own = slice(cuts[g], cuts[g + 1])
-        chance = _softmax(hidden[own] @ net["member"][g] + net["member_bias"][g])
-        rows = np.arange(len(chance))
-        found[own] += np.log(chance[rows, member[own]] + 1e-12)
-        if slopes is not None:
-            chance[rows, member[own]] -= 1
-            slopes["member"][g], slopes["member_bias"][g] = hidden[own].T @ chance, chance.sum(axis=0)
-            back[own] += chance @ net["member"][g].T
+    spans = [(g, slice(cuts[g], cuts[g + 1])) for g in np.flatnonzero(np.diff(cuts))]
+    groups = _softmax(net["group"].T @ hidden + net["group_bias"][:, None])
+    members = net["member_bias"].T.take(group, axis=1)
+    for g, own in spans:
+        members[:, own] += net["member"][g].T @ hidden[:, own]
+    members = _softmax(members)
+    found = np.log(groups[group, at] + 1e-12) + np.log(members[member, at] + 1e-12)
     if slopes is not None:
-        back *= 1 - hidden * hidden
+        groups[group, at] -= 1
+        members[member, at] -= 1
+        slopes["group"], slopes["group_bias"] = hidden @ groups.T, groups.sum(axis=1)
+        slopes["member"], slopes["member_bias"] = np.zeros_like(net["member"]), np.zeros_like(net["member_bias"])
+        back = net["group"] @ groups
+        for g, own in spans:
+            slopes["member"][g] = hidden[:, own] @ members[:, own].T
+            slopes["member_bias"][g] = members[:, own].sum(axis=1)
+            back[:, own] += net["member"][g] @ members[:, own]
+        back = np.ascontiguousarray((back * (1 - hidden * hidden)).T)
         slopes["words"] = np.zeros_like(net["words"])
         for i in range(len(SIDES)):
-            by = np.argsort(near[:, i], kind="stable")
+            by = np.argsort(near[:, i].astype(np.int16), kind="stable")
             ids = near[by, i]
             heads = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1])))
-            slopes["words"][i][ids[heads]] = np.add.reduceat(back[by], heads, axis=0)
+            slopes["words"][i][ids[heads]] = np.add.reduceat(back.take(by, axis=0), heads, axis=0)
     result = np.empty_like(found)
     result[order] = found
     return result
@@ -213,12 +218,12 @@ def _with_times(blocks: DataFrame, learned: Learned) -> DataFrame:
 
 
 def train(net: Network, parts, number: int) -> Network:
-    """One pass of Adagrad steps over parts of the corpus, each padded with gaps."""
+    """One pass of Adagrad steps over every word of parts of the corpus, each padded with gaps."""
     net = {k: v.copy() for k, v in net.items()}
     sums = {k: np.full_like(v, 1e-8) for k, v in net.items()}
     for padded in parts:
         rng = np.random.default_rng([number, len(padded), int(padded[:1000].sum())])
-        places = np.flatnonzero((padded != GAP) & (rng.integers(0, HIDDEN_SHARE, len(padded)) == 0))
+        places = np.flatnonzero(padded != GAP)
         rng.shuffle(places)
         for start in range(0, len(places), _BATCH):
             chosen = places[start:start + _BATCH]
@@ -227,7 +232,9 @@ def train(net: Network, parts, number: int) -> Network:
             for name, slope in slopes.items():
                 slope /= len(chosen)
                 sums[name] += slope * slope
-                net[name] -= RATE * slope / np.sqrt(sums[name])
+                slope /= np.sqrt(sums[name])
+                slope *= RATE
+                net[name] -= slope
     return net
 
 

@@ -6,13 +6,14 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
+from ferry.llm import pseudo_likelihood
 from ferry.llm.balanced_mix import fly, mix_sources
 from ferry.llm.decontamination import benchmark_matches
 from ferry.llm.language import identify_languages
 from ferry.llm.near_duplicates import near_duplicate_groups
 from ferry.llm.nearest_vectors import nearest_vectors
 from ferry.llm.personal_data import find_personal_data, ruled_spans
-from ferry.llm.pseudo_likelihood import BUCKETS, learn_network, score_documents
+from ferry.llm.pseudo_likelihood import BUCKETS, GAP, learn_network, score_documents
 from ferry.llm.repeated_lines import remove_repeated_lines
 from ferry.llm.repeated_passages import remove_repeated_passages
 from ferry.llm.repeated_strings import remove_repeated_strings
@@ -66,6 +67,20 @@ def test_rare_words_are_less_likely_than_frequent_ones_of_their_bucket(spark):
     assert score_documents(other, learned).first().log_likelihood == pytest.approx(found[200])
 
 
+def test_each_pass_hides_every_word_once(monkeypatch):
+    rng = np.random.default_rng(8)
+    padded = np.concatenate([[GAP, GAP, *rng.integers(0, BUCKETS, 3000)] for _ in range(3)] + [[GAP, GAP]])
+    step, hidden = pseudo_likelihood._step, []
+
+    def noted(net, near, words, slopes=None):
+        hidden.extend(words)
+        return step(net, near, words, slopes)
+
+    monkeypatch.setattr(pseudo_likelihood, "_step", noted)
+    pseudo_likelihood.train(pseudo_likelihood.new_network(), [padded.astype(np.int16)], 0)
+    assert sorted(hidden) == sorted(padded[padded != GAP])
+
+
 def test_passages_and_lines(spark):
     words = [f"w{i}" for i in range(50)]
     docs = spark.createDataFrame([(1, "a " + " ".join(words)), (2, " ".join(words) + " b"), (3, "a b")],
