@@ -4,6 +4,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ferry.llm import pseudo_likelihood
@@ -135,3 +136,27 @@ def test_pipeline_keeps_clean_documents(spark, sf0001):
         assert kept.columns == docs.columns, name
         assert kept.count() > 0.8 * docs.count(), name
     assert "copies" in corpus_pipeline.mixed(spark, docs, sf0001).columns
+
+
+def test_pipeline_tells_rows_with_null_shared_or_repeated_ids(spark, sf0001):
+    # Invented documents of random words.
+    rng = np.random.default_rng(9)
+    texts = [" ".join(f"w{n}" for n in rng.integers(0, 5000, 40)) for _ in range(5)]
+    ids = [None, None, 7, 7, 8]
+    columns = corpus_pipeline.documents(spark, sf0001).limit(0)
+    rows = spark.createDataFrame([(i, t) for i, t in zip(ids, texts)] + [(8, texts[4])] * 3 + [(9, texts[4] + " end")],
+                                 "doc_id long, text string").withColumns({"lang": F.lit("en"), "source": F.lit("web")})
+    docs = columns.unionByName(rows, allowMissingColumns=True)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, sf0001).cache()
+        assert {(r.doc_id, r.text) for r in docs.collect()} >= set(zip(ids, texts)), name
+    assert sorted(r.text for r in docs.collect()) == sorted(texts)
+
+
+def test_mix_takes_repeated_rows_as_often_as_all_of_them(spark):
+    # Invented documents.
+    rows = [(i % 10, f"some words {i % 10}", "web") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = corpus_pipeline.mixed(spark, docs, "").collect()
+    assert len(found) == len({r.doc_id for r in found})
+    assert abs(sum(3 * r.copies for r in found) - found[0].target) <= 3
