@@ -69,8 +69,11 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item."""
-    found = benchmark_matches(_by_key(docs), read_table(spark, root, "benchmark"))
+    """Drop documents that hold ten consecutive words of a benchmark item.
+
+    Shorter items drop nothing: clean documents hold short answers such as "yes" too.
+    """
+    found = benchmark_matches(_by_key(docs), read_table(spark, root, "benchmark"), window=10, short_items=False)
     return _only(docs, found.where(F.size("hits") == 0))
 
 

@@ -41,20 +41,22 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return word_hashes(data, starts, ends), firsts
 
 
-def _queries(ids: list, texts: list[str], window: int) -> dict:
+def _queries(ids: list, texts: list[str], window: int, short_items: bool) -> dict:
     """The benchmark block's windows, each distinct one once, and the items that hold it."""
     batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])
     hashes, firsts = np.empty(0, np.uint64), np.zeros(1, np.int64)
     for _, data, offsets in text_blocks([batch], limit=1 << 40):
         hashes, firsts = _words(data, offsets)
-    if not len(hashes):
+    sizes = np.diff(firsts)
+    starts = window_starts(firsts, window)
+    if short_items:
+        starts = np.concatenate((starts, firsts[:-1][(sizes > 0) & (sizes < window)]))
+    if not len(starts):
         return {"low": np.empty((0, 1), np.uint64)}
     vocabulary, words = np.unique(hashes, return_inverse=True)
     bits = max(int(len(vocabulary) + 1).bit_length(), 8)
     held = 64 // bits
     width = -(-window // held)
-    sizes = np.diff(firsts)
-    starts = np.concatenate((window_starts(firsts, window), firsts[:-1][(sizes > 0) & (sizes < window)]))
     items = np.searchsorted(firsts, starts, "right") - 1
     lengths = np.minimum(sizes[items], window)
     at = np.arange(width * held)
@@ -123,15 +125,16 @@ def _search(batches, block, last: bool):
             names=["doc_id", "text", "n_words", "hits", "items"])
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10,
+                      short_items: bool = True) -> DataFrame:
     """``doc_id, n_words, hits, items`` for every row of ``docs``.
 
     ``hits`` are the places of the words inside any verbatim copy of
     ``window`` consecutive benchmark words, and ``items`` the benchmark items
-    copied, both in order. An item of fewer words must be copied whole. Null
-    and wordless texts match nothing, on either side. An item with a null id
-    marks words but is not listed. An empty benchmark marks nothing. Other
-    columns are ignored.
+    copied, both in order. An item of fewer words must be copied whole, or
+    matches nothing without ``short_items``. Null and wordless texts match
+    nothing, on either side. An item with a null id marks words but is not
+    listed. An empty benchmark marks nothing. Other columns are ignored.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where(
@@ -143,7 +146,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     for number in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).toArrow()
         queries = spark.sparkContext.broadcast(
-            _queries(block["item_id"].to_pylist(), block["text"].to_pylist(), window))
+            _queries(block["item_id"].to_pylist(), block["text"].to_pylist(), window, short_items))
         rows = rows.mapInArrow(partial(_search, block=queries, last=number == blocks - 1), rows.schema)
     return rows.select("doc_id", "n_words", F.array_sort(F.array_distinct("hits")).alias("hits"),
                        F.array_sort(F.array_compact(F.array_distinct("items"))).alias("items"))

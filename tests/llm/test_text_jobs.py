@@ -160,3 +160,15 @@ def test_mix_takes_repeated_rows_as_often_as_all_of_them(spark):
     found = corpus_pipeline.mixed(spark, docs, "").collect()
     assert len(found) == len({r.doc_id for r in found})
     assert abs(sum(3 * r.copies for r in found) - found[0].target) <= 3
+
+
+def test_short_benchmark_items_drop_no_document(spark, monkeypatch):
+    # Invented documents and benchmark items.
+    long = "one two three four five six seven eight nine ten"
+    docs = spark.createDataFrame([(1, "yes it is"), (2, f"so {long} more")], "doc_id long, text string")
+    items = [("a", "yes"), ("b", long)]
+    for some, clean in ((items, {1}), (items[:1], {1, 2})):
+        benchmark = spark.createDataFrame(some, "item_id string, text string")
+        monkeypatch.setattr(corpus_pipeline, "read_table", lambda *_, table=benchmark: table)
+        assert {r.doc_id for r in corpus_pipeline.without_benchmark(spark, docs, "").collect()} == clean
+        assert benchmark_matches(docs, benchmark).where("doc_id = 1 AND size(hits) = 1").count() == 1
