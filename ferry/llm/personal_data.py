@@ -236,13 +236,13 @@ def find_personal_data(docs: DataFrame, training_stretches: int = TRAINING_STRET
     ``ruled`` lists the spans that the rules find, and ``spans`` these and the
     ones the random field adds, as ``kind, start, end`` in characters, by kind
     and then start. Null and empty texts have none. Other columns are ignored.
-    The field learns from at most ``training_stretches`` stretches of text,
-    the same ones in every run.
+    The field learns from at most ``training_stretches`` distinct stretches of
+    text, the same ones in every run.
     """
     scanned = stored(docs.select("doc_id", "text").mapInArrow(
         _scan, "doc_id long, ruled array<struct<kind: string, start: int, end: int>>, places array<int>, "
                "stretches array<string>"), "personal_data")
-    sample = (scanned.select(F.explode("stretches").alias("text"))
+    sample = (scanned.select(F.explode("stretches").alias("text")).distinct()
               .orderBy(F.xxhash64("text"), "text").limit(training_stretches).toArrow())
     weights = learn_field(sample["text"].to_pylist())
     return scanned.mapInArrow(partial(_decode, weights=weights), f"doc_id long, {_FIELDS}")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ferry.llm import pseudo_likelihood
+from ferry.llm import personal_data, pseudo_likelihood
 from ferry.llm.balanced_mix import fly, mix_sources
 from ferry.llm.decontamination import benchmark_matches
 from ferry.llm.language import identify_languages
@@ -172,3 +172,13 @@ def test_short_benchmark_items_drop_no_document(spark, monkeypatch):
         monkeypatch.setattr(corpus_pipeline, "read_table", lambda *_, table=benchmark: table)
         assert {r.doc_id for r in corpus_pipeline.without_benchmark(spark, docs, "").collect()} == clean
         assert benchmark_matches(docs, benchmark).where("doc_id = 1 AND size(hits) = 1").count() == 1
+
+
+def test_copied_stretches_are_learned_from_once(spark, monkeypatch):
+    # Invented addresses; one document is copied many times.
+    texts = ["write to a@example.com today"] * 50 + [f"write to b{i}@example.com today" for i in range(5)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    learn, seen = personal_data.learn_field, []
+    monkeypatch.setattr(personal_data, "learn_field", lambda found: seen.extend(found) or learn(found))
+    find_personal_data(docs, training_stretches=6)
+    assert len(seen) == len(set(seen)) == 6
