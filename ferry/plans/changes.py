@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from ferry.functions.keys import download_name, output_key
+from ferry.functions.keys import download_name
 from ferry.operators.asof import running, version_bucket
 from ferry.functions.sizes import size_mb
 from ferry.functions.times import parse_utc, utc_date, utc_hour
@@ -268,20 +268,20 @@ def failure_reasons(spark: SparkSession, root: str) -> DataFrame:
     """Failures grouped by the first line of their message, ids and keys masked.
 
     A message quotes the job's own object keys, whose file names may hold
-    spaces or brackets; those keys are masked as whole strings first, and any
-    other ``uploads/...`` or ``output/...`` path up to the next white space
-    after them.
+    spaces or brackets. So the keys its changes set last are masked as whole
+    strings first, then any other ``uploads/...`` or ``output/...`` path up to
+    the next white space.
     """
     changes = tables.job_changes(spark, root)
-    keys = fold_jobs(changes).select("job_id", F.col("input_key").alias("job_input_key"))
+    keys = fold_jobs(changes).select("job_id", F.col("input_key").alias("job_input_key"),
+                                     F.col("output_key").alias("job_output_key"))
     failed = distinct_changes(changes.where(F.col("status") == STATUS_FAILED))
-    first_line = F.substring_index(F.col("error_message"), "\n", 1)
-    masked = F.when(F.col("job_input_key").isNotNull(),
-                    F.replace(first_line, F.col("job_input_key"), F.lit("<key>"))).otherwise(first_line)
-    masked = F.replace(masked, output_key("job_id"), F.lit("<key>"))
-    masked = F.regexp_replace(masked, r"(uploads|output)/\S+", "<key>")
+    masked = F.substring_index(F.col("error_message"), "\n", 1)
+    for own in ("job_input_key", "job_output_key"):
+        masked = F.when(F.length(own) > 0, F.replace(masked, F.col(own), F.lit("<key>"))).otherwise(masked)
+    masked = F.regexp_replace(masked, r"(uploads|output)/\S*", "<key>")
     masked = F.regexp_replace(masked, UUID_PATTERN, "<id>")
-    return (failed.drop("input_key").join(keys, "job_id", "left")
+    return (failed.join(keys, "job_id", "left")
             .select(masked.alias("reason"), "job_id", parse_utc("updated_at").alias("at"))
             .groupBy("reason")
             .agg(F.count(F.lit(1)).alias("failures"), F.count_distinct("job_id").alias("jobs"),
@@ -293,11 +293,9 @@ WITH {FOLD_CTE}, {CHANGES_CTE.strip()},
 m AS (
   SELECT c.job_id, {utc("c.updated_at")} AS fail_at,
          regexp_replace(regexp_replace(
-           replace(CASE WHEN f.input_key IS NOT NULL
-                        THEN replace(split_part(c.error_message, chr(10), 1), f.input_key, '<key>')
-                        ELSE split_part(c.error_message, chr(10), 1) END,
-                   'output/' || c.job_id || '/output.json', '<key>'),
-           '(uploads|output)/\\S+', '<key>', 'g'),
+           replace(replace(split_part(c.error_message, chr(10), 1), coalesce(f.input_key, ''), '<key>'),
+                   coalesce(f.output_key, ''), '<key>'),
+           '(uploads|output)/\\S*', '<key>', 'g'),
            '{UUID_PATTERN}', '<id>', 'g') AS reason
   FROM changes c LEFT JOIN fold f USING (job_id)
   WHERE c.status = 'FAILED'

@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.plans.sql import FOLD_CTE
+from ferry.plans.sql import CHANGES_CTE, FOLD_CTE, utc
 from ferry.session import join_path, new_work_dir
 from ferry.sources import tables
 from ferry.streaming.arrival import convert_stream, converted_rows
 from ferry.streaming.ledger import followed_jobs, follow_jobs, stored_jobs, upsert_jobs
+from ferry.streaming.notices import current_notices, follow_results
 from ferry.streaming.requests import append_finished_windows, count_polls, poll_counts
 
 
@@ -90,3 +91,31 @@ SELECT time_bucket(INTERVAL 1 MINUTE, received_at) AS window_start, count(*) AS
        count(DISTINCT client_id) AS clients
 FROM c GROUP BY 1
 """
+
+
+def notify_run_results(spark: SparkSession, root: str) -> DataFrame:
+    """Tell the client that asked for a run how it ended, from both logs as streams."""
+    work = new_work_dir(spark, "notices")
+    q = follow_results(spark, tables.stream_source(spark, root, tables.JOB_CHANGES),
+                       tables.stream_source(spark, root, tables.API_CALLS), tables.api_calls(spark, root).schema,
+                       join_path(work, "checkpoint"), join_path(work, "results"))
+    q.awaitTermination()
+    return current_notices(spark, join_path(work, "results"))
+
+
+NOTIFY_RUN_RESULTS_SQL = f"""
+WITH {CHANGES_CTE.strip()},
+requests AS (
+  SELECT DISTINCT call_id, received_at, client_id, json_extract_string(body, '$.jobId') AS job_id
+  FROM (SELECT * FROM api_calls WHERE method = 'POST' AND resource = '/jobs' AND json_valid(body))
+  WHERE json_type(body) = 'OBJECT' AND json_type(body, '$.jobId') = 'VARCHAR'
+),
+finishes AS (
+  SELECT *, {utc('updated_at')} AS finished_at FROM changes WHERE status IN ('COMPLETED', 'FAILED')
+)
+SELECT change_id, job_id,
+       (SELECT arg_max(client_id, {{'at': received_at, 'id': call_id}}) FROM requests r
+        WHERE r.job_id = f.job_id AND r.received_at <= f.finished_at) AS client_id,
+       status, finished_at, record_count, split_part(error_message, chr(10), 1) AS message
+FROM finishes f
+"""

@@ -13,6 +13,8 @@ API_CALLS = "api_calls"
 INPUT_OBJECTS = "input_objects"
 OUTPUT_OBJECTS = "output_objects"
 TRIP_RECORDS = "trip_records"
+# The columns of the uploaded files.
+FILE_SCHEMAS = "file_schemas"
 
 
 def table_path(root: str, name: str) -> str:

@@ -70,7 +70,8 @@ def _write_batch(spark: SparkSession, sink: str, full_every: int):
     return write
 
 
-def _reader(spark: SparkSession, schema, glob: str | None, max_files: int | None):
+def file_stream(spark: SparkSession, schema, glob: str | None, max_files: int | None = None):
+    """A reader that follows the files of a folder; ``glob`` picks them by name."""
     reader = spark.readStream.schema(schema)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
@@ -86,7 +87,7 @@ def follow_jobs(spark: SparkSession, source: str, checkpoint: str, sink: str,
 
     A sink belongs to one checkpoint.
     """
-    changes = _reader(spark, CHANGE_SCHEMA, glob, max_files_per_trigger).parquet(source)
+    changes = file_stream(spark, CHANGE_SCHEMA, glob, max_files_per_trigger).parquet(source)
     state = changes.groupBy("job_id").agg(*[_stamp(c) for c in WATCHED])
     writer = (state.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
@@ -157,7 +158,7 @@ def upsert_jobs(spark: SparkSession, source: str, checkpoint: str, table: str,
 
     Batches are staged next to the checkpoint, under ``<checkpoint>/staged``.
     """
-    reader = _reader(spark, CHANGE_SCHEMA, glob, max_files_per_trigger)
+    reader = file_stream(spark, CHANGE_SCHEMA, glob, max_files_per_trigger)
     return (reader.parquet(source).writeStream
             .option("checkpointLocation", checkpoint)
             .foreachBatch(merge_into_snapshot(spark, table, join_path(checkpoint, "staged"), buckets))

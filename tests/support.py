@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-VIEWS = ("job_changes", "api_calls", "input_objects", "output_objects", "trip_records")
+VIEWS = ("job_changes", "api_calls", "input_objects", "output_objects", "trip_records", "file_schemas")
 
 
 def duck(root: str, sql: str):

@@ -50,3 +50,17 @@ def test_parse_utc_forms(spark):
     base = F.lit("2025-12-01T16:10:48Z")
     got = [r[0] for r in df.select(micros_between(parse_utc(base), parse_utc("s"))).collect()]
     assert got == [123000, 123456, 0, None, None, None]
+
+
+def test_failure_reasons_mask_the_keys_that_changes_set(spark, scratch):
+    from ferry.operators.ledger_store import CHANGE_SCHEMA
+    rows = [(1, "j", 1, "COMPLETED", "uploads/j/a b.parquet", "output/my folder", None),
+            (2, "j", 2, "FAILED", None, None, "cannot write output/my folder from uploads/j/a b.parquet\n at line 1"),
+            # No change of this job sets an output key, so its usual folder is a path like any other.
+            (3, "k", 1, "FAILED", None, None, "cannot write output/k/output.json/part-0 now")]
+    made = spark.createDataFrame(rows, "change_id long, job_id string, version long, status string, "
+                                       "input_key string, output_key string, error_message string")
+    (spark.createDataFrame([], CHANGE_SCHEMA).unionByName(made, allowMissingColumns=True)
+     .write.parquet(f"{scratch}/job_changes.parquet"))
+    found = {r.reason for r in changes.failure_reasons(spark, scratch).collect()}
+    assert found == {"cannot write <key> from <key>", "cannot write <key> now"}
