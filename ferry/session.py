@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # Options for every JSON Lines read and write, so that the output reads back
@@ -53,6 +54,57 @@ def file_system(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small file."""
+    p, fs = file_system(spark, path)
+    stream = fs.create(p, True)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small file's text."""
+    p, fs = file_system(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(spark.sparkContext._jvm.org.apache.hadoop.io.IOUtils.readFullyToByteArray(stream)).decode()
+    finally:
+        stream.close()
+
+
+def create_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a file with all of its text at once; false if it exists already.
+
+    Of many callers at the same time exactly one gets true. The text is written aside and then put into place
+    by a hard link on a local file system, and elsewhere by a rename that refuses to replace, which is
+    atomic on HDFS.
+    """
+    jvm, target = spark.sparkContext._jvm, file_system(spark, path)[0]
+    aside, fs = file_system(spark, join_path(target.getParent().toString(), f".{uuid.uuid4().hex}"))
+    write_text(spark, aside.toString(), text)
+    try:
+        if fs.getScheme() == "file":
+            as_local = jvm.java.io.File
+            jvm.java.nio.file.Files.createLink(as_local(fs.makeQualified(target).toUri().getPath()).toPath(),
+                                               as_local(fs.makeQualified(aside).toUri().getPath()).toPath())
+        else:
+            kind = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+            never_replace = spark.sparkContext._gateway.new_array(kind, 1)
+            never_replace[0] = kind.NONE
+            context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+                fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+            context.rename(fs.makeQualified(aside), fs.makeQualified(target), never_replace)
+        return True
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() != "FileAlreadyExistsException":
+            raise
+        return False
+    finally:
+        fs.delete(aside, False)
+
+
 def join_path(*parts: str) -> str:
     """Join path segments with ``/``; works for local paths and URIs alike."""
     return _join(*parts)

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from ferry.operators import ledger_store
@@ -17,21 +16,20 @@ def test_second_writer_never_gets_a_version_twice(spark, scratch, monkeypatch):
     spark.createDataFrame([], CHANGE_SCHEMA).write.parquet(base)
     first, second = (Ledger(spark, [base], f"{scratch}/appended") for _ in range(2))
     patch = spark.createDataFrame([("j", "PENDING")], "job_id string, status string")
-    read = Ledger.changes
+    read, between = Ledger.changes, []
 
-    def interrupted(self):
-        log = read(self)
-        if self is first:
-            with pytest.raises(Exception, match="exist"):
-                second.append(patch)
+    def interrupted(self, upto=None):
+        log = read(self, upto)
+        if self is first and not between:
+            between.append(second.append(patch))
         return log
 
     monkeypatch.setattr(ledger_store.Ledger, "changes", interrupted)
     first.append(patch)
     second.append(patch)
     stored = first.appended().collect()
-    assert sorted(r.version for r in stored) == [1, 2]
-    assert len({r.change_id for r in stored}) == 2
+    assert sorted(r.version for r in stored) == [1, 2, 3]
+    assert len({r.change_id for r in stored}) == 3
 
 
 def test_run_ending_at_midnight_is_not_counted_there(spark, scratch):
