@@ -144,15 +144,51 @@ def test_resume_converts_only_jobs_without_result(spark, sf001):
     assert again.count() == 0
 
 
-def test_plain_restart_converts_interrupted_jobs(spark, sf001):
+def test_plain_run_takes_stopped_jobs_and_leaves_live_ones(spark, sf001):
     work = new_work_dir(spark, "test-restart")
     ledger = Ledger(spark, [tables.table_path(sf001, "job_changes")], join_path(work, "ledger"))
-    pending = conversion.fold_jobs(ledger.changes()).where("status = 'PENDING'").select("job_id")
-    wanted = {r.job_id for r in pending.collect()}
-    ledger.append(pending.select("job_id", F.lit("RUNNING").alias("status"), F.lit("run-stopped").alias("run_id")))
+    pending = sorted(r.job_id for r in conversion.fold_jobs(ledger.changes()).where("status = 'PENDING'").collect())
+    live, stopped = pending[::2], pending[1::2]
+    for jobs, started in ((live, "2999-01-01T00:00:00"), (stopped, "2020-01-01T00:00:00")):
+        ledger.append(spark.createDataFrame([(j, "RUNNING", "run-before", started) for j in jobs],
+                                            "job_id string, status string, run_id string, updated_at string"))
     trips, objs = tables.trip_records(spark, sf001), tables.input_objects(spark, sf001)
     results = conversion.convert_many(spark, ledger, trips, objs, join_path(work, "bucket"))
-    assert {r.job_id for r in results.collect()} == wanted
+    assert sorted(r.job_id for r in results.collect()) == stopped
+    now = {r.job_id: r.status for r in conversion.fold_jobs(ledger.changes()).collect()}
+    assert {now[j] for j in live} == {"RUNNING"}
+
+
+def test_two_takeovers_at_once_convert_each_job_once(spark, scratch):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from ferry.operators.ledger_store import CHANGE_SCHEMA
+
+    rows = [(i, f"job-{i}", 1, "RUNNING", f"uploads/{i}", "2025-01-01T10:00:00" if i < 5 else "2025-01-01T11:30:00")
+            for i in range(8)]
+    rows += [(9, "job-9", 1, "RUNNING", "uploads/none", None)]
+    made = spark.createDataFrame(rows, "change_id long, job_id string, version long, status string, "
+                                       "input_key string, updated_at string")
+    (spark.createDataFrame([], CHANGE_SCHEMA).unionByName(made, allowMissingColumns=True)
+     .write.parquet(f"{scratch}/log"))
+    payload = spark.createDataFrame([(f"uploads/{i}", i) for i in range(8)], "source_key string, n long")
+    objects = spark.createDataFrame([(f"uploads/{i}", b"PAR1", b"PAR1") for i in range(8)],
+                                    "object_key string, head_bytes binary, tail_bytes binary")
+    now = F.lit("2025-01-01T12:00:00Z").cast("timestamp")
+
+    def take_over(_):
+        ledger = Ledger(spark, [f"{scratch}/log"], f"{scratch}/ledger")
+        return conversion.take_over_stopped_runs(spark, ledger, payload, objects, f"{scratch}/out", now).collect()
+
+    with ThreadPoolExecutor(2) as pool:
+        found = list(pool.map(take_over, range(2)))
+    taken = sorted(r.job_id for rows in found for r in rows if r.taken_over)
+    assert taken == [f"job-{i}" for i in (0, 1, 2, 3, 4, 9)]
+    ledger = Ledger(spark, [f"{scratch}/log"], f"{scratch}/ledger")
+    statuses = [(r.job_id, r.status) for r in ledger.appended().collect()]
+    assert len(statuses) == len(set(statuses)) == 12
+    assert read_output(spark, f"{scratch}/out/output/job-3/output.json").collect() == [("uploads/3", 3)]
+    assert all(r.taken_over is False for r in take_over(0))
 
 
 def test_requested_jobs_convert_whatever_their_status(spark, sf001):
