@@ -48,6 +48,11 @@ def utc_hour(ts) -> Column:
     return _truncate(ts, MICROS_PER_HOUR)
 
 
+def utc_minute(ts) -> Column:
+    """An instant truncated to the start of its minute."""
+    return _truncate(ts, MICROS_PER_MINUTE)
+
+
 def micros_between(start, end) -> Column:
     """``end - start`` in microseconds, as a long."""
     return F.unix_micros(_c(end)) - F.unix_micros(_c(start))

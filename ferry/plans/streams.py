@@ -10,13 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferry.operators.ledger_store import Ledger
 from ferry.plans.sql import CHANGES_CTE, FOLD_CTE, utc
 from ferry.session import join_path, new_work_dir
 from ferry.sources import tables
 from ferry.streaming.arrival import convert_stream, converted_rows
+from ferry.streaming.landing import convert_landings, landing_results
 from ferry.streaming.ledger import followed_jobs, follow_jobs, stored_jobs, upsert_jobs
 from ferry.streaming.notices import current_notices, follow_results
-from ferry.streaming.requests import append_finished_windows, count_polls, poll_counts
+from ferry.streaming.requests import follow_polls, poll_counts
 
 
 def watch_jobs(spark: SparkSession, root: str) -> DataFrame:
@@ -73,13 +75,9 @@ def poll_rate_per_minute(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "poll_rate")
     schema = tables.api_calls(spark, root).schema
     source, glob = tables.stream_source(spark, root, tables.API_CALLS)
-    finished = append_finished_windows(spark, source, schema, join_path(work, "finished"),
-                                       join_path(work, "finished-checkpoint"), glob=glob)
-    q = count_polls(spark, source, schema, join_path(work, "counts"), join_path(work, "checkpoint"),
-                    glob=glob)
-    finished.awaitTermination()
+    q = follow_polls(spark, source, schema, join_path(work, "polls"), join_path(work, "checkpoint"), glob=glob)
     q.awaitTermination()
-    return poll_counts(spark, join_path(work, "counts"))
+    return poll_counts(spark, join_path(work, "polls"))
 
 
 POLL_RATE_PER_MINUTE_SQL = """
@@ -119,3 +117,30 @@ SELECT change_id, job_id,
        status, finished_at, record_count, split_part(error_message, chr(10), 1) AS message
 FROM finishes f
 """
+
+
+def convert_landed_files(spark: SparkSession, root: str) -> DataFrame:
+    """Follow the input bucket as a stream; every landed file is registered, converted and recorded once."""
+    work = new_work_dir(spark, "landed_files")
+    ledger = Ledger(spark, [tables.table_path(root, tables.JOB_CHANGES)], join_path(work, "ledger"))
+    checkpoint = join_path(work, "checkpoint")
+    q = convert_landings(spark, tables.stream_source(spark, root, tables.INPUT_OBJECTS),
+                         tables.input_objects(spark, root).schema, ledger, tables.trip_records(spark, root),
+                         join_path(work, "bucket"), checkpoint)
+    q.awaitTermination()
+    return landing_results(ledger, checkpoint)
+
+
+# Job ids of files that no job knew are new, so they are left out here.
+CONVERT_LANDED_FILES_SQL = """
+WITH jobs AS (SELECT input_key AS object_key, min(job_id) AS job_id FROM job_changes
+              WHERE input_key IS NOT NULL GROUP BY 1),
+started AS (SELECT DISTINCT job_id FROM job_changes WHERE status <> 'PENDING'),
+counts AS (SELECT source_key AS object_key, count(*) AS n FROM trip_records GROUP BY 1)
+SELECT object_key, CASE WHEN good THEN 'COMPLETED' ELSE 'FAILED' END AS status,
+       CASE WHEN good THEN coalesce(n, 0) END AS record_count
+FROM (SELECT object_key, coalesce(head_bytes = 'PAR1'::BLOB AND tail_bytes = 'PAR1'::BLOB, false) AS good
+      FROM input_objects WHERE starts_with(object_key, 'uploads/'))
+LEFT JOIN jobs USING (object_key) LEFT JOIN counts USING (object_key)
+WHERE job_id IS NULL OR job_id NOT IN (SELECT job_id FROM started)
+"""

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ferry.session import JSON_OPTIONS
+from ferry.sources.payload import encode_for_json, read_output
 
 
 def convert_stream(spark: SparkSession, source: str, schema: StructType, output: str,
@@ -25,7 +26,7 @@ def convert_stream(spark: SparkSession, source: str, schema: StructType, output:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    writer = (reader.parquet(source).writeStream.format("json").options(**JSON_OPTIONS)
+    writer = (encode_for_json(reader.parquet(source)).writeStream.format("json").options(**JSON_OPTIONS)
               .option("path", output).option("checkpointLocation", checkpoint)
               .outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else \
@@ -35,5 +36,4 @@ def convert_stream(spark: SparkSession, source: str, schema: StructType, output:
 
 def converted_rows(spark: SparkSession, output: str, schema: StructType) -> DataFrame:
     """Rows the stream committed, typed with the input schema."""
-    return (spark.read.schema(schema).options(**JSON_OPTIONS).option("mode", "FAILFAST")
-            .json(output))
+    return read_output(spark, output, schema)

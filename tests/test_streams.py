@@ -1,7 +1,12 @@
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
 from ferry.plans import streams
-from tests.support import assert_same
+from ferry.sources import tables
+from ferry.streaming.requests import finished_windows, follow_polls, poll_counts
+from tests.support import assert_same, rows_of
 
 CASES = [
     (streams.watch_jobs, streams.WATCH_JOBS_SQL),
@@ -18,19 +23,25 @@ def test_matches_sql(spark, request, where, fn, sql):
     assert_same(fn(spark, root), root, sql)
 
 
-def test_finished_windows_are_final(spark, sf001, scratch):
-    import os
-    from ferry.plans.streams import POLL_RATE_PER_MINUTE_SQL
-    from ferry.sources import tables
-    from ferry.streaming.requests import append_finished_windows
-    from tests.support import duck, rows_of
-    source, glob = tables.stream_source(spark, sf001, tables.API_CALLS)
-    table = os.path.join(scratch, "finished")
-    append_finished_windows(spark, source, tables.api_calls(spark, sf001).schema, table,
-                            os.path.join(scratch, "ck"), glob=glob).awaitTermination()
-    finished = spark.read.parquet(table)
-    _, want = duck(sf001, POLL_RATE_PER_MINUTE_SQL)
-    expected = set(rows_of(spark.createDataFrame(want, "window_start timestamp, polls long, clients long")))
-    got = rows_of(finished)
-    assert got and set(got) <= expected
-    assert len(got) < len(expected)
+def test_late_polls_count_and_finished_windows_never_change(spark, odd, scratch):
+    calls = tables.api_calls(spark, odd)
+    middle = calls.approxQuantile("call_id", [0.5], 0.01)[0]
+    source, folder, ck = (os.path.join(scratch, x) for x in ("calls", "polls", "ck"))
+
+    def follow(late):
+        part = calls.where((F.col("call_id") > middle) != late)
+        part.coalesce(1).write.parquet(f"{source}/{'earlier' if late else 'later'}")
+        follow_polls(spark, f"{source}/*", calls.schema, folder, ck).awaitTermination()
+        return part, set(rows_of(finished_windows(spark, folder)))
+
+    # The later half comes first, the earlier half after a restart.
+    later, first = follow(late=False)
+    _, both = follow(late=True)
+    assert_same(poll_counts(spark, folder), odd, streams.POLL_RATE_PER_MINUTE_SQL)
+    assert first and first == both
+    # A minute is finished by any request ten minutes after its end, not only by polls.
+    minute, end = F.date_trunc("minute", "received_at"), later.agg(F.max("received_at")).first()[0]
+    polls = later.where("method = 'GET' AND resource = '/jobs'").dropDuplicates(["call_id"])
+    due = polls.where(minute + F.expr("INTERVAL 11 MINUTES") <= F.lit(end)).groupBy(minute.alias("w")).agg(
+        F.count(F.lit(1)), F.count_distinct("client_id"))
+    assert first == set(rows_of(due))
