@@ -8,8 +8,9 @@ words and documents. It moves the chances along directions that change
 neither total, until one after the other reaches 0 or 1.
 
 Documents are balanced in groups of bounded size. What a group leaves
-undecided goes on to the next level. The last document of a source is
-settled by chance: the landing.
+undecided goes on to the next level. The last group of a source ends with the
+landing: of its smallest documents as few as possible are taken more or less
+often, so that the source's words come as near to the target as they can.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ GROUP_ROWS = 4096
 # Each level leaves at most one in so many documents open.
 FEWER = 512
 MOST_COPIES = 3
+# The landing tries so many of the smallest documents first, and more while it misses by a larger share than this.
+LANDING_ROWS = 32
+NEAR = 0.001
 WEIGHTS = (5, 2, 1)
 
 
@@ -102,20 +106,60 @@ def fly(chances: np.ndarray, sizes: np.ndarray, rng: np.random.Generator) -> np.
     return settled
 
 
-def _balance(seed: int, level: int, last: bool):
+def _nearest_copies(sizes: list[int], copies: list[int], wanted: int, most: int) -> list[int]:
+    """Copies from 0 to ``most`` of each document whose words come nearest to ``wanted``, close to ``copies``."""
+    # Bit n of an entry says whether the documents before it can have n words in all.
+    reached = [1]
+    for size in sizes:
+        sums = reached[-1]
+        for k in range(1, most + 1):
+            sums |= reached[-1] << (k * size)
+        reached.append(sums)
+    below = (reached[-1] & ((1 << (wanted + 1)) - 1)).bit_length() - 1
+    above = reached[-1] >> wanted
+    above = wanted + (above & -above).bit_length() - 1 if above else below
+    total = below if wanted - below <= above - wanted or above < wanted else above
+    found = []
+    for size, sums, now in zip(reversed(sizes), reversed(reached[:-1]), reversed(copies)):
+        k = min((k for k in range(most + 1) if k * size <= total and sums >> (total - k * size) & 1),
+                key=lambda k: abs(k - now))
+        found.append(k)
+        total -= k * size
+    return found[::-1]
+
+
+def land(copies: np.ndarray, sizes: np.ndarray, wanted: float, most: int = MOST_COPIES) -> np.ndarray:
+    """Landing phase: whole numbers of copies whose words come near to ``wanted``.
+
+    ``copies`` are those after the flight; what is still a fraction is dropped first.
+    """
+    copies, tried = np.floor(copies + 1e-9).astype(int), LANDING_ROWS
+    order = np.argsort(sizes, kind="stable")
+    while (missing := wanted - (copies * sizes).sum()) and abs(missing) >= 1:
+        some = order[:tried]
+        goal = max(0, round(missing + (copies[some] * sizes[some]).sum()))
+        copies[some] = _nearest_copies(sizes[some].tolist(), copies[some].tolist(), goal, most)
+        if tried >= len(sizes) or abs(wanted - (copies * sizes).sum()) <= NEAR * wanted:
+            break
+        tried *= 4
+    return copies
+
+
+def _balance(seed: int, level: int, last: bool, most: int):
     """A function that decides one group, and at the last level also what the flight leaves open."""
     def balance(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["size", "key"], ascending=False, kind="stable", ignore_index=True)
         rng = np.random.default_rng([seed, level, int(rows["key"].min()) & (2**63 - 1)])
-        chances = fly(rows["chance"].to_numpy(), rows["size"].to_numpy(), rng)
+        before, sizes, whole = (rows[c].to_numpy() for c in ("chance", "size", "whole"))
+        chances = fly(before, sizes, rng)
         if last:
-            chances = (rng.random(len(chances)) < chances).astype(float)
+            chances = (land(whole + chances, sizes, ((whole + before) * sizes).sum(), most) - whole).astype(float)
         return rows.assign(chance=chances)
     return balance
 
 
-def _sample(rows: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
-    """Turn every ``chance`` into 0 or 1, level by level; ``rows`` bounds the open rows of the source."""
+def _sample(rows: DataFrame, targets: DataFrame, seed: int, most: int) -> DataFrame:
+    """Turn every ``chance`` into a whole number, level by level; ``rows`` bounds the open rows of the source."""
     most_rows, all_rows, sources = (x or 0 for x in targets.agg(
         F.max("rows"), F.sum("rows"), F.count(F.lit(1))).first())
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -127,8 +171,8 @@ def _sample(rows: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
         spread = max(1, min(partitions, sources + all_rows // GROUP_ROWS))
         grouped = rows.withColumn("group", group).repartition(spread, "source_key", "group")
         decided = stored(grouped.groupBy("source_key", "group")
-                         .applyInPandas(_balance(seed, level, last), grouped.schema).drop("group"), "mix_flight")
-        settled.append(decided.where("chance IN (0, 1)"))
+                         .applyInPandas(_balance(seed, level, last, most), grouped.schema).drop("group"), "mix_flight")
+        settled.append(decided if last else decided.where("chance IN (0, 1)"))
         # A group of 4096 leaves one open at most, so this bound falls by far more than it must.
         rows = decided.where("chance NOT IN (0, 1)").withColumn("rows", F.ceil(F.col("rows") / FEWER).cast("long"))
         most_rows, all_rows, level = -(-most_rows // FEWER), all_rows // FEWER, level + 1
@@ -154,8 +198,9 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
                            F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size"))
                            .otherwise(0.0).alias("rate")), "mix_rates")
     chances = rated.where("size > 0").select("row", "key", "size", (F.col("rate") % 1).alias("chance"),
+                                             F.floor("rate").alias("whole"),
                                              F.xxhash64("source").alias("source_key"), "rows")
-    once_more = _sample(chances, targets, seed).select("row", "chance")
+    once_more = _sample(chances, targets, seed, most).select("row", "chance")
     return rated.join(once_more, "row", "left").select(
         "doc_id", "source", "size", "source_size", "target",
         F.when(F.col("size") > 0, F.floor("rate") + F.col("chance").cast("long")).otherwise(0).alias("copies"))

@@ -65,7 +65,8 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
 
     Consecutive lines go when together they have ``min_words`` words or more
     and come up earlier, that is in a document with a smaller doc_id or higher
-    up in the same one. The first copy stays. Lines without words are passed
+    up in the same one. The first copy stays whole: within a document, only
+    runs that start after its end are later copies. Lines without words are passed
     over in the comparison and stay. Null texts stay null, with no lines; a
     text whose lines all go becomes empty. Rows that agree in id and text
     count as one document, so none is a copy of the other. Other columns are
@@ -77,10 +78,12 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 10) -> DataFrame:
              .select("key", "doc_id", "line", F.xxhash64("text").alias("id"),
                      F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).alias("words")).where("words > 0"))
     runs = stored(_short_runs(lines, min_words), "line_runs")
-    place = F.struct("doc_id", "key", F.element_at("lines", 1).alias("line"))
+    place = F.struct("doc_id", "key", F.element_at("lines", 1).alias("line"), F.element_at("lines", -1).alias("end"))
     firsts = (runs.groupBy("name").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"))
               .where("copies > 1").select("name", "first"))
-    gone = (runs.join(firsts, "name").where(place > F.col("first"))
+    later = F.when(F.col("key") == F.col("first.key"), F.element_at("lines", 1) > F.col("first.end")
+                   ).otherwise(place > F.col("first"))
+    gone = (runs.join(firsts, "name").where(later)
             .groupBy("key").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("lines")))).alias("gone")))
     # What stays between two deleted lines is one slice, so long texts are put together in one go.
     cuts = F.concat(F.array(F.lit(-1)), F.coalesce("gone", F.array().cast("array<int>")), F.array(F.size("all")))

@@ -1,6 +1,8 @@
 """Mixing sources to target weights."""
 
-from ferry.llm.balanced_mix import mix_sources
+import numpy as np
+
+from ferry.llm.balanced_mix import land, mix_sources
 
 
 def test_sources_come_near_their_targets_and_reruns_agree(spark):
@@ -18,3 +20,26 @@ def test_sources_come_near_their_targets_and_reruns_agree(spark):
 
 def test_no_documents_give_no_mix(spark):
     assert mix_sources(spark.createDataFrame([], "doc_id long, text string, source string")).isEmpty()
+
+
+def test_small_sources_land_on_their_targets(spark):
+    # Made-up texts: few documents a source, one of them far longer than the others.
+    sizes = {"a": [1200, 7, 12, 30, 44, 3, 90], "b": [2500, 610, 45, 61, 2], "c": [800, 801, 90, 17, 3, 1]}
+    rows = [(i, "word " * n, source) for source, some in sizes.items() for i, n in enumerate(some)]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    for source in sizes:
+        mine = [r for r in mixed if r.source == source]
+        assert abs(sum(r.size * r.copies for r in mine) - mine[0].target) <= 0.01 * mine[0].target
+        assert all(0 <= r.copies <= 3 for r in mine)
+
+
+def test_landing_finds_the_nearest_sum():
+    from itertools import product
+
+    rng = np.random.default_rng(3)
+    for _ in range(100):
+        sizes, copies = rng.integers(1, 40, 5), rng.integers(0, 4, 5)
+        wanted = int(rng.integers(0, 3 * sizes.sum() + 10))
+        least = min(abs(sum(k * s for k, s in zip(some, sizes)) - wanted) for some in product(range(4), repeat=5))
+        found = land(copies.astype(float), sizes, wanted)
+        assert abs((found * sizes).sum() - wanted) == least and 0 <= found.min() and found.max() <= 3
