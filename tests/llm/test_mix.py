@@ -1,5 +1,7 @@
 """Mixing sources to target weights."""
 
+from itertools import product
+
 import numpy as np
 
 from ferry.llm.balanced_mix import land, mix_sources
@@ -29,13 +31,13 @@ def test_small_sources_land_on_their_targets(spark):
     mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
     for source in sizes:
         mine = [r for r in mixed if r.source == source]
-        assert abs(sum(r.size * r.copies for r in mine) - mine[0].target) <= 0.01 * mine[0].target
+        nearest = min(abs(sum(k * r.size for k, r in zip(some, mine)) - mine[0].target)
+                      for some in product(range(4), repeat=len(mine)))
+        assert abs(sum(r.size * r.copies for r in mine) - mine[0].target) <= nearest + 1
         assert all(0 <= r.copies <= 3 for r in mine)
 
 
 def test_landing_finds_the_nearest_sum():
-    from itertools import product
-
     rng = np.random.default_rng(3)
     for _ in range(100):
         sizes, copies = rng.integers(1, 40, 5), rng.integers(0, 4, 5)
