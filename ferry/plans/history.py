@@ -57,6 +57,15 @@ WINDOW job AS (PARTITION BY job_id ORDER BY version, change_id),
 """
 
 
+UPLOAD_PATTERN = r"(?s)^uploads/([^/]+)/(.+)$"
+
+
+def _uploads(schemas: DataFrame) -> DataFrame:
+    """The uploads among ``schemas`` whose columns are known, with their ``file_name``."""
+    return (schemas.where(F.col("fields").isNotNull() & F.col("object_key").rlike(UPLOAD_PATTERN))
+            .withColumn("file_name", F.regexp_extract("object_key", UPLOAD_PATTERN, 2)))
+
+
 def column_changes(schemas: DataFrame) -> DataFrame:
     """Columns that an upload adds, drops or retypes against the one before it of the same file name.
 
@@ -64,9 +73,7 @@ def column_changes(schemas: DataFrame) -> DataFrame:
     the last one of earlier days carried in, so a name that is uploaded all the time is split. Both
     lists of columns then meet in one grouping by upload and column name.
     """
-    pattern = r"(?s)^uploads/([^/]+)/(.+)$"
-    uploads = (schemas.where(F.col("fields").isNotNull() & F.col("object_key").rlike(pattern))
-               .withColumn("file_name", F.regexp_extract("object_key", pattern, 2)))
+    uploads = _uploads(schemas)
     placed = uploads.select("object_key", "modified_at", "file_name", utc_date("modified_at").alias("_day"))
     order = ["modified_at", "object_key"]
     pairs = (running(placed, ["file_name"], "_day", order, F.struct(*order), "max", "before", frame="before")
@@ -126,3 +133,54 @@ SELECT object_key, p.file_name, p.previous_key, column_name,
 FROM new_columns n FULL JOIN old_columns o USING (object_key, column_name) JOIN pairs p USING (object_key)
 WHERE o.t IS NULL OR n.t IS NULL OR o.t.t IS DISTINCT FROM n.t.t
 """
+
+
+# Types whose values another type holds without loss: any mix of them is read as the wider type.
+WIDER_TYPES = {"int64": ("int32", "int64"), "double": ("int32", "float", "double")}
+
+
+def common_schemas(schemas: DataFrame) -> DataFrame:
+    """Per file name, every column of its uploads with the type that holds all its values, null if there is none.
+
+    ``schemas`` holds ``object_key, fields``. Of a column listed twice in one
+    upload the first entry counts. The columns of an upload are picked from its own row, so the only
+    shuffle is the final grouping, which starts on the map side.
+    """
+    uploads = _uploads(schemas).select("file_name", "fields")
+    names = F.transform("fields", lambda f: f["name"])
+    first = F.filter("fields", lambda f, i: F.array_position(names, f["name"]) == i + 1)
+    columns = uploads.select("file_name", F.inline(first).alias("column_name", "type"))
+    kind = F.col("type")
+    common = F.when(F.count_if(kind.isNull()) > 0, None).when(F.min(kind) == F.max(kind), F.min(kind))
+    for wider, held in WIDER_TYPES.items():
+        common = common.when(F.bool_and(kind.isin(*held)), wider)
+    merged = columns.groupBy("file_name", "column_name").agg(
+        F.count(F.lit(1)).alias("present"), common.alias("common_type"))
+    totals = uploads.groupBy("file_name").agg(F.count(F.lit(1)).alias("uploads"))
+    return merged.join(totals, "file_name").select("file_name", "column_name", "uploads", "present", "common_type")
+
+
+def merge_upload_schemas(spark: SparkSession, root: str) -> DataFrame:
+    """Per file name, the one schema that reads all its uploads together, and the columns that have none."""
+    return common_schemas(tables.read_table(spark, root, tables.FILE_SCHEMAS))
+
+
+MERGE_UPLOAD_SCHEMAS_SQL = """
+WITH uploads AS (
+  SELECT object_key, fields, regexp_extract(object_key, '^uploads/([^/]+)/(.+)$', 2, 's') AS file_name
+  FROM file_schemas WHERE fields IS NOT NULL AND regexp_matches(object_key, '^uploads/([^/]+)/(.+)$', 's')
+),
+listed AS (
+  SELECT file_name, object_key, unnest(fields) AS f, generate_subscripts(fields, 1) AS i FROM uploads
+),
+columns AS (
+  SELECT file_name, f.name AS column_name, f.type AS t FROM listed WHERE f.name IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY object_key, f.name ORDER BY i) = 1
+)
+SELECT file_name, column_name, (SELECT count(*) FROM uploads u WHERE u.file_name = c.file_name) AS uploads,
+       count(*) AS present,
+       CASE WHEN count(t) < count(*) THEN NULL WHEN count(DISTINCT t) = 1 THEN min(t)
+            WHEN bool_and(t IN ('int32', 'int64')) THEN 'int64'
+            WHEN bool_and(t IN ('int32', 'float', 'double')) THEN 'double' END AS common_type
+FROM columns c GROUP BY file_name, column_name
+"""

@@ -15,6 +15,8 @@ OUTPUT_OBJECTS = "output_objects"
 TRIP_RECORDS = "trip_records"
 # The columns of the uploaded files.
 FILE_SCHEMAS = "file_schemas"
+# The job service's own log of finished runs.
+RUN_LOG = "run_log"
 
 
 def table_path(root: str, name: str) -> str:

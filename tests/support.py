@@ -9,7 +9,8 @@ import os
 
 import duckdb
 
-VIEWS = ("job_changes", "api_calls", "input_objects", "output_objects", "trip_records", "file_schemas")
+VIEWS = ("job_changes", "api_calls", "input_objects", "output_objects", "trip_records", "file_schemas",
+         "run_log")
 
 
 def duck(root: str, sql: str):
