@@ -1,16 +1,19 @@
 """Exact top-k search by inner product as a Voronoi join.
 
-Queries and vectors are grouped by the nearest of a few pivots. From each
-group's size and radius follow bounds on every inner product between a query
-group and a vector group. The lower bounds give a score that k vectors reach
-for sure, and a vector group goes only to the query groups for which its
-upper bound reaches that score. The pairs are solved locally, a block of
-queries against a block of vectors.
+Vectors are grouped by the nearest of some pivots. For each query, a group's
+size and radius bound the inner products with all its members from below and
+from above. The lower bounds give a score that k vectors reach for sure, and a
+query goes only to the groups whose upper bound reaches it. There it is solved
+locally, a block of queries against a block of vectors.
+
+Clustered vectors leave most groups out. Where vectors are spread evenly over many
+dimensions, no bound of this kind excludes anything, and all blocks are compared.
 """
 
 from __future__ import annotations
 
 from functools import partial
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +23,14 @@ from pyspark.sql import functions as F
 from ferry.llm.staging import stored
 from ferry.sources.tables import read_table
 
-# Groups, and so the pivots that the driver draws from the vectors.
-PIVOTS = 16
+# There is one pivot for this many times the square root of the number of vectors. So the pivots stay small
+# enough for every task, 2,000 for a billion vectors, while groups multiply with the data.
+ROOTS_PER_PIVOT = 16
 # Most rows of a block.
 BLOCK_ROWS = 4096
 QUERY_BLOCK_ROWS = 1024
-# Tasks that a group's vectors are dealt to, so that a full group is no single task.
-_SPREAD = 8
+# Rows of a group that go to one task; larger groups are dealt to several.
+PART_ROWS = 16 * BLOCK_ROWS
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -43,46 +47,55 @@ def _fit(rows: np.ndarray, width: int) -> np.ndarray:
 
 def _placed(batches, pivots: np.ndarray):
     """The nearest pivot of every vector and the distance to it."""
-    for batch in batches:
-        rows = _matrix(batch.column("vector")).astype(float)
-        width = max(rows.shape[1], pivots.shape[1])
-        rows, centres = _fit(rows, width), _fit(pivots, width)
-        far = (rows**2).sum(axis=1)[:, None] - 2 * rows @ centres.T + (centres**2).sum(axis=1)
-        cell = far.argmin(axis=1)
-        distance = np.sqrt(((rows - centres[cell]) ** 2).sum(axis=1))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), batch.column("vector"), pa.array(cell, pa.int32()), pa.array(distance)],
-            names=["id", "vector", "cell", "distance"])
-
-
-def group_pairs(queries: list, vectors: list, pivots: np.ndarray, k: int) -> list[tuple[int, int]]:
-    """Which vector groups each query group needs, from rows ``cell, size, radius``.
-
-    One more than ``k`` is asked for, since a query may be among the vectors.
+    for whole in batches:
+        for at in range(0, whole.num_rows, QUERY_BLOCK_ROWS):
+            batch = whole.slice(at, QUERY_BLOCK_ROWS)
+            rows = _matrix(batch.column("vector")).astype(float)
+            width = max(rows.shape[1], pivots.shape[1])
+            rows, centres = _fit(rows, width), _fit(pivots, width)
+            cell = ((centres**2).sum(axis=1) - 2 * rows @ centres.T).argmin(axis=1)
+            distance = np.sqrt(((rows - centres[cell]) ** 2).sum(axis=1))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), batch.column("vector"), pa.array(cell, pa.int32()), pa.array(distance)],
+                names=["id", "vector", "cell", "distance"])
+
+
+def groups_needed(queries: np.ndarray, pivots: np.ndarray, sizes: np.ndarray, radii: np.ndarray, k: int) -> np.ndarray:
+    """For each query, which groups may hold one of the ``k`` vectors of largest inner product."""
+    width = max(queries.shape[1], pivots.shape[1])
+    queries, pivots = _fit(queries, width).astype(float), _fit(pivots, width)
+    length = np.linalg.norm(queries, axis=1)[:, None]
+    middle = queries @ pivots.T
+    # Room for rounding errors.
+    off = length * (radii + 1e-9 * (radii + np.linalg.norm(pivots, axis=1)))
+    low = np.where(sizes > 0, middle - off, -np.inf)
+    order = np.argsort(-low, axis=1)
+    held = np.cumsum(sizes[order], axis=1)
+    enough = (held >= k).argmax(axis=1)[:, None]
+    sure = np.where(held[:, -1:] >= k, np.take_along_axis(np.take_along_axis(low, order, axis=1), enough, axis=1), -np.inf)
+    return (middle + off >= sure) & (sizes > 0)
+
+
+def _asked(batches, pivots: np.ndarray, groups: np.ndarray, radii: np.ndarray, k: int):
+    """Each block of queries with all parts of the groups that one of them needs.
+
+    ``groups`` holds the size, the first part and the number of parts of each pivot's group.
     """
-    pairs = []
-    # Room for rounding errors in the distances.
-    slack = 1 + 1e-9
-    for query in queries:
-        q, reach = pivots[query["cell"]], query["radius"] * slack
-        bounds = []
-        for group in vectors:
-            p, radius = pivots[group["cell"]], group["radius"] * slack
-            off = np.linalg.norm(q) * radius + np.linalg.norm(p) * reach + radius * reach
-            bounds.append((float(q @ p - off), float(q @ p + off), group))
-        sure, held = -np.inf, 0
-        for low, _, group in sorted(bounds, key=lambda b: -b[0]):
-            held += group["size"]
-            if held > k:
-                sure = low
-                break
-        pairs += [(query["cell"], group["cell"]) for _, high, group in bounds if high >= sure - 1e-6 * abs(sure)]
-    return pairs
+    sizes, first, parts = groups
+    for batch in batches:
+        for row in batch.to_pylist():
+            ids = np.frombuffer(row["ids"], np.int64)
+            queries = np.frombuffer(row["vectors"], np.int64).reshape(len(ids), -1)
+            needed = np.flatnonzero(groups_needed(queries, pivots, sizes, radii, k).any(axis=0))
+            wanted = [p for g in needed for p in range(first[g], first[g] + parts[g])]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([row["ids"]]), pa.array([row["vectors"]]), pa.array([wanted], pa.list_(pa.int32()))],
+                names=["query_ids", "queries", "parts"])
 
 
 def _blocks(batches, most: int):
-    """Rows that come sorted by cell, packed into blocks of one cell: ids and vectors in order of id."""
-    cell, ids, rows = None, [], []
+    """Rows that come sorted by part, packed into blocks of one part: ids and vectors in order of id."""
+    part, ids, rows = None, [], []
 
     def block():
         if not ids:
@@ -91,20 +104,20 @@ def _blocks(batches, most: int):
         numbers, vectors = np.concatenate(ids), np.concatenate([_fit(r, width) for r in rows])
         order = np.argsort(numbers, kind="stable")
         yield pa.RecordBatch.from_arrays(
-            [pa.array([cell], pa.int32()), pa.array([numbers[order].tobytes()]), pa.array([vectors[order].tobytes()])],
-            names=["cell", "ids", "vectors"])
+            [pa.array([part], pa.int32()), pa.array([numbers[order].tobytes()]), pa.array([vectors[order].tobytes()])],
+            names=["part", "ids", "vectors"])
 
     for batch in batches:
-        cells = batch.column("cell").to_numpy()
-        starts = np.flatnonzero(np.concatenate(([True], cells[1:] != cells[:-1]))) if len(cells) else []
-        for start, end in zip(starts, [*starts[1:], len(cells)]):
+        parts = batch.column("part").to_numpy()
+        starts = np.flatnonzero(np.concatenate(([True], parts[1:] != parts[:-1]))) if len(parts) else []
+        for start, end in zip(starts, [*starts[1:], len(parts)]):
             for at in range(start, end, most):
-                part = batch.slice(at, min(most, end - at))
-                if cells[at] != cell or sum(map(len, ids)) + part.num_rows > most:
+                some = batch.slice(at, min(most, end - at))
+                if parts[at] != part or sum(map(len, ids)) + some.num_rows > most:
                     yield from block()
-                    cell, ids, rows = int(cells[at]), [], []
-                ids.append(part.column("id").to_numpy())
-                rows.append(_matrix(part.column("vector")))
+                    part, ids, rows = int(parts[at]), [], []
+                ids.append(some.column("id").to_numpy())
+                rows.append(_matrix(some.column("vector")))
     yield from block()
 
 
@@ -141,34 +154,42 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
     to the smaller id, and a query never finds its own id. Rows with a null
     id, a null vector or a null in it take no part. Vectors that share an id
     are separate; queries that share one are looked up once. Fewer than
-    ``k`` vectors give as many rows.
+    ``k`` vectors give as many rows, and an empty table none. Vectors of
+    different lengths are compared as if the shorter ended in zeros. Other columns are ignored.
     """
     spark = vectors.sparkSession
     whole = "id IS NOT NULL AND vector IS NOT NULL AND NOT exists(vector, x -> x IS NULL)"
     vectors, queries = (rows.select(F.col("id").cast("long"), F.col("vector").cast("array<long>")).where(whole)
                         for rows in (vectors, queries.dropDuplicates(["id"])))
-    drawn = vectors.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).toArrow()
-    pivots = _matrix(drawn["vector"].combine_chunks()).astype(float)
+    count = ceil(sqrt(vectors.count()) / ROOTS_PER_PIVOT)
+    drawn = vectors.orderBy(F.xxhash64("id"), "id").limit(max(count, 1)).toArrow()
+    pivots = np.unique(_matrix(drawn["vector"].combine_chunks()).astype(float), axis=0)
     if not len(pivots):
         pivots = np.zeros((1, 1))
 
-    def grouped(rows: DataFrame, purpose: str) -> tuple[DataFrame, list]:
+    def grouped(rows: DataFrame, purpose: str, most: int) -> tuple[DataFrame, DataFrame, np.ndarray, np.ndarray]:
+        """The rows placed and packed into blocks of each part; and the groups' sizes, parts and radii."""
         placed = stored(rows.mapInArrow(partial(_placed, pivots=pivots),
                                         "id long, vector array<long>, cell int, distance double"), purpose)
-        return placed, placed.groupBy("cell").agg(F.count(F.lit(1)).alias("size"),
-                                                  F.max("distance").alias("radius")).collect()
-
-    def packed(rows: DataFrame, most: int) -> DataFrame:
-        spread = F.pmod(F.xxhash64("id"), F.lit(_SPREAD if most == BLOCK_ROWS else 1))
-        return (rows.repartition("cell", spread).sortWithinPartitions("cell").select("cell", "id", "vector")
-                .mapInArrow(partial(_blocks, most=most), "cell int, ids binary, vectors binary"))
-
-    data, data_groups = grouped(vectors, "vector_groups")
-    asked, asked_groups = grouped(queries, "query_groups")
-    pairs = spark.createDataFrame(group_pairs(asked_groups, data_groups, pivots, k), "query_cell int, cell int")
-    query_blocks = packed(asked, QUERY_BLOCK_ROWS).select(
-        F.col("cell").alias("query_cell"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
-    best = (packed(data, BLOCK_ROWS).join(F.broadcast(pairs), "cell").join(query_blocks, "query_cell")
+        sizes, radii = np.zeros(len(pivots), int), np.zeros(len(pivots))
+        for r in placed.groupBy("cell").agg(F.count(F.lit(1)).alias("size"), F.max("distance").alias("radius")).collect():
+            sizes[r["cell"]], radii[r["cell"]] = r["size"], r["radius"]
+        parts = 1 + sizes // PART_ROWS
+        first = np.cumsum(parts) - parts
+        shares = spark.createDataFrame([(i, int(f), int(n)) for i, (f, n) in enumerate(zip(first, parts))],
+                                       "cell int, first int, parts int")
+        part = (F.col("first") + F.pmod(F.xxhash64("id"), F.col("parts"))).cast("int").alias("part")
+        blocks = (placed.join(F.broadcast(shares), "cell").select(part, "id", "vector").repartition("part")
+                  .sortWithinPartitions("part").mapInArrow(partial(_blocks, most=most), "part int, ids binary, vectors binary"))
+        return placed, blocks, np.stack((sizes, first, parts)), radii
+
+    data, blocks, groups, radii = grouped(vectors, "vector_groups", BLOCK_ROWS)
+    asked = grouped(queries, "query_groups", QUERY_BLOCK_ROWS)[1]
+    # A query passes over its own id, so as many more vectors are asked for as share one.
+    own = data.groupBy("id").count().agg(F.max("count")).first()[0] or 0
+    asked = asked.mapInArrow(partial(_asked, pivots=pivots, groups=groups, radii=radii, k=k + own),
+                             "query_ids binary, queries binary, parts array<int>")
+    best = (blocks.join(asked.select("query_ids", "queries", F.explode("parts").alias("part")), "part")
             .select("query_ids", "queries", "ids", "vectors")
             .mapInArrow(partial(_solve, k=k), "query_id long, id long, score long"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
