@@ -64,14 +64,15 @@ def common_prefixes(packed: np.ndarray, order: np.ndarray) -> np.ndarray:
     """For bytes: how many bytes each suffix in ``order``, sorted, shares with the one before it.
 
     Kasai's rule: when suffix i - 1 follows suffix j - 1 and suffix i follows
-    suffix j, the second pair shares one byte less than the first. Only the
-    pairs that do not continue such a chain are compared in the text.
+    suffix j, the second pair shares one byte less than the first, if that
+    shares any. Only the pairs that do not continue such a chain are compared in the text.
     """
     size = len(packed)
     before = np.full(size, -1, np.int64)
     before[order[1:]] = order[:-1]
     chained = np.zeros(size, bool)
-    chained[1:] = (before[1:] == before[:-1] + 1) & (before[:-1] >= 0)
+    alike = packed >> np.uint64(56) == packed[before] >> np.uint64(56)
+    chained[1:] = (before[1:] == before[:-1] + 1) & (before[:-1] >= 0) & alike[:-1]
     starts = np.flatnonzero(~chained & (before >= 0))
     others = before[starts]
     reached = np.zeros(size, np.int64)

@@ -52,3 +52,9 @@ def test_strings_that_repeat_across_arrays(monkeypatch, array_bytes):
     for n, text in enumerate(texts):
         starts = np.array([i for i in range(len(text or "") - length + 1) if counts[text[i:i + length]] > 1], int)
         assert covered[n].tolist() == in_spans(len(covered[n]), starts, starts + length).tolist(), n
+
+
+def test_common_prefix_after_a_pair_that_shares_nothing():
+    packed, _ = suffixes.pack(np.frombuffer(b"axyzbxyz", np.uint8), 8)
+    # Sorted by three bytes only, so the last two may stand in either order.
+    assert suffixes.common_prefixes(packed, np.array([0, 4, 1, 5])).tolist() == [0, 0, 0, 3]
