@@ -6,7 +6,7 @@ inside it, the one with the smallest fingerprint. Equal strings have equal
 anchors at equal distances, and share at least half of what lies beyond the
 anchor, on its left or on its right. Anchors that share neither half with
 any other place in the corpus are dropped. Around the rest, the text that an
-anchor's strings can cover goes to the shard of the anchor's fingerprint.
+anchor's own strings cover goes to the shard of the anchor's fingerprint.
 
 Each shard first merges equal pieces: all strings in them repeat. To find
 what the other pieces share, it builds a suffix array (Larsson-Sadakane),
@@ -59,18 +59,28 @@ def _grams(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     return spans_hash(data.astype(np.uint64) + np.uint64(1), at, at + GRAM_BYTES)
 
 
+def _tied(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every anchor, and the first and last start of the strings of ``length`` bytes tied to it.
+
+    These starts follow each other, since the smallest gram never moves back from one string to the next.
+    """
+    strings = window_starts(offsets, length)
+    if not len(strings):
+        return strings, strings, strings
+    at = np.arange(len(data) - GRAM_BYTES + 1)
+    ranked = (_grams(data, at) >> _PLACE_BITS << _PLACE_BITS) | at.astype(np.uint64)
+    places = _smallest(ranked, length - GRAM_BYTES + 1)[strings] & np.uint64((1 << 31) - 1)
+    new = np.flatnonzero(np.concatenate(([True], places[1:] != places[:-1], [True])))
+    return places[new[:-1]].astype(np.int64), strings[new[:-1]], strings[new[1:] - 1]
+
+
 def _anchors(batches, length: int):
     """The anchor of every string of ``length`` bytes: the text to its left and to its right, each place once."""
     half = (length - GRAM_BYTES + 1) // 2
     for rows, data, offsets in text_blocks(batches):
-        strings = window_starts(offsets, length)
-        if not len(strings):
+        places = _tied(data, offsets, length)[0]
+        if not len(places):
             continue
-        at = np.arange(len(data) - GRAM_BYTES + 1)
-        hashes = _grams(data, at)
-        ranked = (hashes >> _PLACE_BITS << _PLACE_BITS) | at.astype(np.uint64)
-        places = _smallest(ranked, length - GRAM_BYTES + 1)[strings] & np.uint64((1 << 31) - 1)
-        places = places[np.concatenate(([True], places[1:] != places[:-1]))].astype(np.int64)
         doc = np.searchsorted(offsets, places, "right") - 1
         symbols = data.astype(np.uint64) + np.uint64(1)
         left, right = places - half >= offsets[doc], places + GRAM_BYTES + half <= offsets[doc + 1]
@@ -82,19 +92,20 @@ def _anchors(batches, length: int):
 
 
 def _pieces(batches, length: int, buckets: int):
-    """The text around every shared anchor, dealt to the buckets of the anchors' fingerprints.
+    """The strings tied to every shared anchor, as one piece of text, dealt to the buckets of the anchors' fingerprints.
 
     Where the same piece comes up again in a block of documents it is sent
     once. The other copies are known to repeat: they go as spans without text.
     """
-    reach = length - GRAM_BYTES
     names = ["bucket", "anchors", "keys", "starts", "sizes", "offsets", "contents", "text"]
     for rows, data, offsets in text_blocks(batches):
         places = [np.unique(x) for x in unpacked(rows.column("places"))]
         doc = np.repeat(np.arange(rows.num_rows), [len(x) for x in places])
-        anchors = np.concatenate(places).astype(np.int64) + offsets[doc]
-        starts = np.maximum(anchors - reach, offsets[doc])
-        ends = np.minimum(anchors + length, offsets[doc + 1])
+        shared = np.concatenate(places).astype(np.int64) + offsets[doc]
+        anchors, starts, last = _tied(data, offsets, length)
+        chosen = np.isin(anchors, shared, assume_unique=True)
+        anchors, starts, ends = anchors[chosen], starts[chosen], last[chosen] + length
+        doc = np.searchsorted(offsets, anchors, "right") - 1
         # The smallest fingerprints were chosen, so they are scrambled once more to spread evenly.
         hashes = mixed(_grams(data, anchors))
         content = mixed(spans_hash(data.astype(np.uint64) + np.uint64(1), starts, ends)
