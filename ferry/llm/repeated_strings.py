@@ -18,6 +18,7 @@ one array should hold builds several and merges them by binary search.
 from __future__ import annotations
 
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -96,6 +97,7 @@ def _pieces(batches, length: int, buckets: int):
 
     Where the same piece comes up again in a block of documents it is sent
     once. The other copies are known to repeat: they go as spans without text.
+    The text is most of what is sent, so it is compressed.
     """
     names = ["bucket", "anchors", "keys", "starts", "sizes", "offsets", "contents", "text"]
     for rows, data, offsets in text_blocks(batches):
@@ -134,7 +136,8 @@ def _pieces(batches, length: int, buckets: int):
             [pa.array(bucket[cuts[:-1]]), slices(hashes[order], cuts), slices(keys[order], cuts),
              slices(local[order], cuts), slices(sizes[order], cuts),
              slices(np.where(met, ~offset, offset), cuts), slices(content[order], cuts),
-             slices(text, before[cuts])], names=names)
+             pa.array([pa.compress(text[a:b], codec="zstd", asbytes=True) for a, b in pairwise(before[cuts])], pa.binary())],
+            names=names)
 
 
 def _classes(text: np.ndarray, pieces: dict, length: int) -> tuple[np.ndarray, ...]:
@@ -239,7 +242,9 @@ def _repeats(batches, length: int):
         if not rows:
             return
         pieces = {name: np.concatenate([np.frombuffer(r[i], kind) for r in rows])
-                  for i, (name, kind) in enumerate(fields.items())}
+                  for i, (name, kind) in enumerate(fields.items()) if name != "text"}
+        pieces["text"] = np.concatenate([np.frombuffer(pa.decompress(
+            r[-1], int(np.frombuffer(r[3], np.int32).sum(dtype=np.int64)), codec="zstd"), np.uint8) for r in rows])
         pieces["known"] = pieces["offset"] < 0
         pieces["offset"] = np.where(pieces["known"], ~pieces["offset"], pieces["offset"])
         size = pieces["size"].astype(np.int64)
