@@ -12,7 +12,7 @@ Only symbols of limited length are joined, which bounds how far the ends
 reach in. So every window of ``window`` words holds symbols that its own
 words determine. The one with the smallest name is looked up across all
 documents, together with the words around it that are sure to belong to the
-window. Where it is shared, all windows around it are compared exactly.
+window. Where it is shared, the windows that chose it are compared exactly.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ from ferry.llm.exchange import repeated_places, unpacked
 from ferry.llm.staging import documents, stored, with_key
 from ferry.llm.texts import (
     SPACED,
+    compressed,
+    decompressed,
     find_words,
     in_spans,
     mixed,
@@ -41,23 +43,25 @@ from ferry.llm.texts import (
 
 # Longest symbols, in words, that each round may join.
 ROUNDS = (1, 2)
+# Stands where no symbol starts; larger than any name.
+NO_NAME = np.uint64(2**64 - 1)
 
 
 def plan(window: int) -> tuple[tuple[int, ...], int, int, int]:
-    """How to look for windows of this many words: ``rounds, margin, longest, count``.
+    """How to look for windows of this many words: ``rounds, margin, longest, width``.
 
     ``margin`` is how many words beside a border can decide whether it
     stands, and ``longest`` the length of the longest symbol that is not a
-    run. Any window then holds at least ``count`` whole symbols beyond its
-    margins. Short windows take fewer rounds.
+    run. Symbols that start at one of the ``width`` words after a window's first
+    margin lie whole between its margins, and unless there is a run, at least one does. Short windows take fewer rounds.
     """
     rounds = ROUNDS
     while True:
         margin = 2 * sum(rounds)
         longest = 2 * rounds[-1] if rounds else 1
-        count = (window - 2 * margin - longest + 1) // longest
-        if count > 0 or not rounds:
-            return rounds, margin, longest, count
+        width = window - 2 * margin - longest + 1
+        if width >= longest or not rounds:
+            return rounds, margin, longest, width
         rounds = rounds[:-1]
 
 
@@ -88,47 +92,68 @@ def _words(data, offsets):
     return word_hashes(data, starts, ends), firsts
 
 
+def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """``pick``, a minimum or maximum, of every ``width`` neighbouring values."""
+    size = 1
+    while size < width:
+        step = min(size, width - size)
+        values = pick(values[:-step], values[step:])
+        size += step
+    return values
+
+
+def _names(hashes: np.ndarray, cuts: np.ndarray, longest: int) -> np.ndarray:
+    """Per word the name of the symbol that starts there, or ``NO_NAME``, also for long runs."""
+    names = np.full(len(hashes), NO_NAME)
+    short = np.diff(cuts) <= longest
+    starts = cuts[:-1][short]
+    names[starts] = spans_hash(hashes, starts, cuts[1:][short]) >> np.uint64(1) | np.uint64(1)
+    return names
+
+
 def _looked_up(batches, window: int):
-    """Per document, one symbol with its surroundings for every window."""
-    rounds, margin, longest, count = plan(window)
+    """Per document, the symbol with the smallest name of every window, with its surroundings."""
+    rounds, margin, longest, width = plan(window)
     for rows, data, offsets in text_blocks(batches):
         hashes, firsts = _words(data, offsets)
         if not len(hashes):
             continue
         cuts = recompress(hashes, firsts[:-1], rounds)
-        doc = np.searchsorted(firsts, cuts[:-1], "right") - 1
-        starts, ends = cuts[:-1] - margin, cuts[1:] + margin
-        inside = np.flatnonzero((starts >= firsts[doc]) & (ends <= firsts[doc + 1]) & (np.diff(cuts) <= longest))
-        names = spans_hash(hashes, cuts[:-1][inside], cuts[1:][inside])
-        chosen = inside
-        if len(names) > count:
-            smallest = np.lib.stride_tricks.sliding_window_view(names, count).argmin(axis=1)
-            chosen = inside[np.unique(smallest + np.arange(len(smallest)))]
+        names = _names(hashes, cuts, longest)
+        first = window_starts(firsts, window) + margin
+        # A symbol is the smallest of some window if its name is the largest of the smallest names around it.
+        smallest = np.zeros(len(hashes) + width - 1, np.uint64)
+        smallest[first + width - 1] = _sliding(np.minimum, names, width)[first] if len(first) else 0
+        chosen = np.flatnonzero((names == _sliding(np.maximum, smallest, width)) & (names != NO_NAME))
+        ends = cuts[np.searchsorted(cuts, chosen) + 1]
         # A long run repeats within itself, so it is reported as met twice.
         runs = np.flatnonzero(np.diff(cuts) > longest)
-        hits = np.concatenate((spans_hash(hashes, starts[chosen], ends[chosen]),
+        hits = np.concatenate((spans_hash(hashes, chosen - margin, ends + margin),
                                np.repeat(spans_hash(hashes, cuts[runs], cuts[runs + 1]), 2)))
-        chosen = np.concatenate((chosen, np.repeat(runs, 2)))
-        yield (hits, rows.column("key").to_numpy()[doc[chosen]],
-               (cuts[:-1][chosen] - firsts[doc[chosen]]).astype(np.int32))
+        places = np.concatenate((chosen, np.repeat(cuts[runs], 2)))
+        doc = np.searchsorted(firsts, places, "right") - 1
+        yield hits, rows.column("key").to_numpy()[doc], (places - firsts[doc]).astype(np.int32)
 
 
 def _windows(batches, window: int):
-    """Fingerprints of all windows around the shared symbols, and of those that touch a long run."""
-    rounds, margin, longest, _ = plan(window)
-    for rows, data, offsets in text_blocks(batches):
+    """Fingerprints of all windows whose looked-up symbol is shared, and of those that touch a long run."""
+    rounds, margin, longest, width = plan(window)
+    for rows, data, offsets in text_blocks(decompressed(batches)):
         hashes, firsts = _words(data, offsets)
-        if not len(hashes):
+        starts = window_starts(firsts, window)
+        if not len(starts):
             continue
-        shared = unpacked(rows.column("places"))
-        symbols = np.concatenate([x + f for x, f in zip(shared, firsts)]).astype(np.int64)
         cuts = recompress(hashes, firsts[:-1], rounds)
+        names = _names(hashes, cuts, longest)
+        symbols = np.concatenate([x + f for x, f in zip(unpacked(rows.column("places")), firsts)]).astype(np.int64)
+        shared = np.full(len(names), NO_NAME)
+        shared[symbols] = names[symbols]
+        smallest = _sliding(np.minimum, shared, width)[starts + margin]
+        met = (smallest == _sliding(np.minimum, names, width)[starts + margin]) & (smallest != NO_NAME)
         runs = np.flatnonzero(np.diff(cuts) > longest)
-        near = in_spans(len(hashes), np.concatenate((np.maximum(symbols + margin - window, 0),
-                                                     np.maximum(cuts[runs] - window + 1, 0))),
-                        np.concatenate((np.minimum(symbols - margin + 1, len(hashes)), cuts[runs + 1])))
-        starts = window_starts(firsts, window)
-        starts = starts[near[starts]]
+        if len(runs):
+            met |= in_spans(len(hashes), np.maximum(cuts[runs] - window + 1, 0), cuts[runs + 1])[starts]
+        starts = starts[met]
         doc = np.searchsorted(firsts, starts, "right") - 1
         yield (spans_hash(hashes, starts, starts + window), rows.column("key").to_numpy()[doc],
                (starts - firsts[doc]).astype(np.int32))
@@ -136,9 +161,9 @@ def _windows(batches, window: int):
 
 def _cut(batches, window: int):
     """Drop every word that a repeated window covers."""
-    for batch in batches:
+    for batch in decompressed(batches):
         counts, removed, digests = [], [], []
-        for text, starts in zip(batch.column("text").cast(pa.large_binary()), unpacked(batch.column("places"))):
+        for text, starts in zip(batch.column("text"), unpacked(batch.column("places"))):
             words = (text.as_py() or b"").split()
             counts.append(len(words))
             if len(starts):
@@ -162,7 +187,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     """
     docs = with_key(docs)
     symbols = repeated_places(docs, partial(_looked_up, window=window))
-    spotted = stored(docs.join(symbols, "key", "left"), "passages")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    packed = docs.mapInArrow(compressed, f"key long, doc_id {kind}, size long, packed binary")
+    spotted = stored(packed.join(symbols, "key", "left"), "passages")
     clean, suspect = spotted.where("places IS NULL"), spotted.where("places IS NOT NULL")
     repeats = repeated_places(suspect, partial(_windows, window=window))
     suspect = suspect.drop("places").join(repeats, "key", "left")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +54,29 @@ def text_blocks(batches, column: str = "text",
             start = stop
 
 
+def compressed(batches) -> Iterator[pa.RecordBatch]:
+    """``key, doc_id, size, packed``: each text compressed by itself, so that moving it costs less."""
+    for batch in batches:
+        texts = [None if x is None else pa.compress(x, codec="zstd", asbytes=True)
+                 for x in batch.column("text").cast(pa.large_binary()).to_pylist()]
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).cast(pa.int64())
+        yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("doc_id"), sizes, pa.array(texts, pa.binary())],
+                                         names=["key", "doc_id", "size", "packed"])
+
+
+def decompressed(batches, limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches with ``text``, a binary column, in place of ``size, packed``; about ``limit`` bytes of text in each."""
+    for batch in batches:
+        sizes = batch.column("size").to_numpy()
+        blocks = np.cumsum(sizes) // limit
+        cuts = np.flatnonzero(np.diff(blocks, prepend=-1, append=-1)) if len(sizes) else []
+        for start, stop in pairwise(cuts):
+            rows = batch.slice(start, stop - start)
+            texts = [None if x is None else pa.decompress(x, int(n), codec="zstd", asbytes=True)
+                     for x, n in zip(rows.column("packed").to_pylist(), sizes[start:stop])]
+            yield rows.drop_columns(["size", "packed"]).append_column("text", pa.array(texts, pa.large_binary()))
+
+
 def flat_bytes(texts: pa.Array) -> np.ndarray:
     """The texts' UTF-8 bytes one after another."""
     texts = pc.fill_null(texts, "").cast(pa.large_binary())
