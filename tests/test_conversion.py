@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -231,3 +233,10 @@ def test_saved_schemas_list_every_column_of_each_converted_job(spark, sf0001):
     assert [(r.position, r.column_name, r.column_type) for r in one][:5] == [
         (1, "source_key", "string"), (2, "vendor_id", "int"), (3, "pickup_at", "timestamp_ntz"),
         (4, "dropoff_at", "timestamp_ntz"), (5, "store_and_fwd_flag", "string")]
+
+
+def test_compressed_output_reads_back_unchanged(spark, scratch):
+    rows = spark.range(50).selectExpr("id", "IF(id % 3 = 0, NULL, concat('é', id)) AS name", "timestamp_micros(id) AS at")
+    assert write_json_lines(spark, rows, f"{scratch}/out", max_records_per_file=20, compression="gzip") == 50
+    assert sorted(read_output(spark, f"{scratch}/out").collect()) == sorted(rows.collect())
+    assert all(name.endswith(".gz") for name in os.listdir(f"{scratch}/out") if name.startswith("part-"))
