@@ -107,12 +107,11 @@ def _step(net: Network, near: np.ndarray, words: np.ndarray, slopes: Network | N
             slopes["member_bias"][g] = members[:, own].sum(axis=1)
             back[:, own] += net["member"][g] @ members[:, own]
         back = np.ascontiguousarray((back * (1 - hidden * hidden)).T)
-        slopes["words"] = np.zeros_like(net["words"])
-        for i in range(len(SIDES)):
-            by = np.argsort(near[:, i].astype(np.int16), kind="stable")
-            ids = near[by, i]
-            heads = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1])))
-            slopes["words"][i][ids[heads]] = np.add.reduceat(back.take(by, axis=0), heads, axis=0)
+        slopes["words"], weights = np.empty_like(net["words"]), back.ravel().astype(np.float64)
+        for i, sums in enumerate(slopes["words"]):
+            # Every number of every word has its own bin: far fewer steps than a sum per word and number.
+            bins = near[:, i, None] * WIDTH + np.arange(WIDTH)
+            sums[:] = np.bincount(bins.ravel(), weights, sums.size).reshape(sums.shape)
     result = np.empty_like(found)
     result[order] = found
     return result
@@ -221,6 +220,7 @@ def train(net: Network, parts, number: int) -> Network:
     """One pass of Adagrad steps over every word of parts of the corpus, each padded with gaps."""
     net = {k: v.copy() for k, v in net.items()}
     sums = {k: np.full_like(v, 1e-8) for k, v in net.items()}
+    rooms = {k: np.empty_like(v) for k, v in net.items()}
     for padded in parts:
         rng = np.random.default_rng([number, len(padded), int(padded[:1000].sum())])
         places = np.flatnonzero(padded != GAP)
@@ -231,8 +231,8 @@ def train(net: Network, parts, number: int) -> Network:
             _step(net, _near(padded, chosen), padded[chosen], slopes)
             for name, slope in slopes.items():
                 slope /= len(chosen)
-                sums[name] += slope * slope
-                slope /= np.sqrt(sums[name])
+                sums[name] += np.square(slope, out=rooms[name])
+                slope /= np.sqrt(sums[name], out=rooms[name])
                 slope *= RATE
                 net[name] -= slope
     return net

@@ -182,3 +182,18 @@ def test_copied_stretches_are_learned_from_once(spark, monkeypatch):
     monkeypatch.setattr(personal_data, "learn_field", lambda found: seen.extend(found) or learn(found))
     find_personal_data(docs, training_stretches=6)
     assert len(seen) == len(set(seen)) == 6
+
+
+def test_slopes_add_up_over_repeated_neighbours():
+    rng = np.random.default_rng(1)
+    net = {k: v.astype(np.float64) for k, v in pseudo_likelihood.new_network().items()}
+    near, words, slopes = rng.integers(0, 5, (200, 4)), rng.integers(0, BUCKETS, 200), {}
+    pseudo_likelihood._step(net, near, words, slopes)
+    for side, word, number in [(0, 0, 0), (1, 4, 31), (3, 2, 7)]:
+        losses = []
+        for change in (1e-4, -1e-4):
+            other = {**net, "words": net["words"].copy()}
+            other["words"][side, word, number] += change
+            losses.append(-pseudo_likelihood._step(other, near, words).sum())
+        assert slopes["words"][side, word, number] == pytest.approx((losses[0] - losses[1]) / 2e-4, rel=1e-3, abs=1e-5)
+    assert not slopes["words"][:, 5:].any()
